@@ -187,3 +187,39 @@ def run_lake(spark: SparkSession, inputs: LakeInputs, root: str, resume: bool =
     """Build all 21 tables under ``root``; returns (layer, table, rows) per table."""
     lake = LakeRun(spark, inputs, root, resume=resume, on_written=on_written)
     return lake.run(lake.all_steps())
+
+
+# Reference SQL (DuckDB) for the row counts a run reports, over the raw tables.
+def _counts_sql(layer: str | None, parts: list[tuple[str, str]]) -> str:
+    lead = f"'{layer}' AS layer, " if layer else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {lead}'{name}' AS \"table\", count(*)::BIGINT AS rows FROM ({sql}) AS t_{i}"
+        for i, (name, sql) in enumerate(parts))
+
+
+def _sql_parts():
+    from pitchlake.operators import clustering as c
+    from pitchlake.operators import press as p
+    from pitchlake.operators import stats as s
+    bronze = list(zip(BRONZE, [f"SELECT * FROM {t}" for t in (
+        "league_matches", "teams", "leagues", "countries", "match_feed", "match_events",
+        "articles")]))
+    silver = list(zip(SILVER, (cleaning.CLEAN_FIXTURES_SQL, cleaning.FLATTEN_MATCHES_SQL,
+                               cleaning.FLATTEN_EVENTS_SQL, cleaning.TOPIC_NEWS_SQL)))
+    gold = list(zip(GOLD, (s.LEAGUE_SEASON_STATS_SQL, s.TEAM_HOME_STATS_SQL,
+                           s.EVENT_TYPE_STATS_SQL, s.PLAYER_STATS_SQL, p.PLAYER_PRESS_SQL,
+                           s.PLAYER_EVENT_STATS_SQL, p.NEWS_ARTICLES_SQL,
+                           p.WORD_FREQUENCIES_SQL)))
+    model = [("team_clusters", s.TEAM_HOME_STATS_SQL),
+             ("player_clusters", c.PLAYER_FEATURE_SCALING_SQL)]
+    return bronze, silver, gold, model
+
+
+_BRONZE_PARTS, _SILVER_PARTS, _GOLD_PARTS, _MODEL_PARTS = _sql_parts()
+BRONZE_INGEST_SQL = _counts_sql(None, _BRONZE_PARTS)
+SILVER_REFRESH_SQL = _counts_sql(None, _SILVER_PARTS)
+GOLD_REFRESH_SQL = _counts_sql(None, _GOLD_PARTS)
+MODEL_REFRESH_SQL = _counts_sql(None, _MODEL_PARTS + _GOLD_PARTS[-1:])
+LAKE_FULL_RUN_SQL = "\nUNION ALL\n".join([
+    _counts_sql("bronze", _BRONZE_PARTS), _counts_sql("silver", _SILVER_PARTS),
+    _counts_sql("gold", _GOLD_PARTS + _MODEL_PARTS)])
