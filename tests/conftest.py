@@ -83,3 +83,13 @@ def assert_matches_sql(df, folder: str, sql: str) -> None:
     assert got == expected, (
         f"only in Spark: {list((got - expected).items())[:3]}; "
         f"only in SQL: {list((expected - got).items())[:3]}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
