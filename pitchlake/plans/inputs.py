@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators.cleaning import TOPIC_KEYWORDS
+from pitchlake.sources.lake import spread
 
 
 @dataclass
@@ -42,10 +43,14 @@ class SourceFolder:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    def articles(self) -> DataFrame:
+        """The press corpus, spread over the cores before any text work."""
+        return spread(self.table("articles"))
+
     def inputs(self) -> LakeInputs:
         t = self.table
         return LakeInputs(
             fixtures=t("league_matches"), teams=t("teams"), leagues=t("leagues"),
             countries=t("countries"), matches=t("match_feed"), events=t("match_events"),
-            news=t("articles"), aliases=t("press_aliases"), stop_words=t("stop_words"),
+            news=self.articles(), aliases=t("press_aliases"), stop_words=t("stop_words"),
         )

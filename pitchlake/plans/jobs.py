@@ -57,7 +57,7 @@ class Job:
         return cleaning.flatten_events(self.src.table("match_events"))
 
     def topic(self) -> DataFrame:
-        return cleaning.topic_news(self.src.table("articles"))
+        return cleaning.topic_news(self.src.articles())
 
     def league_stats(self) -> DataFrame:
         return stats.league_season_stats(self.fixtures(), self.src.table("leagues"),
@@ -105,7 +105,7 @@ def flatten_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Press articles with title and body, whitespace normalized."""
-    return cleaning.clean_news(SourceFolder(spark, tables_dir).table("articles"))
+    return cleaning.clean_news(SourceFolder(spark, tables_dir).articles())
 
 
 def topic_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def silver_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that silver cleaning drops, by source and reason."""
     src = SourceFolder(spark, tables_dir)
     return cleaning.silver_rejects(src.table("league_matches"), src.table("match_events"),
-                                   src.table("articles"))
+                                   src.articles())
 
 
 def key_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

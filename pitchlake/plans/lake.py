@@ -5,12 +5,17 @@ of them; gold builds eight statistics and press tables, and two cluster
 tables. Each table is written once per run, replacing the previous one, with
 its row count observed during the write.
 
+Tables are built in waves: the tables of one wave depend only on earlier
+waves, so their Spark jobs are submitted together and share the cluster;
+the next wave starts when all of them have committed. Small dimension
+copies then no longer wait behind the large event table.
+
 A run can be stopped at any point and resumed. After each table's write has
 committed, a marker holding its row count is written under
 ``<root>/_progress/<run id>/``. Resuming keeps the finished tables of the
-stopped run up to the first one without a marker and rebuilds from there
-on, so no later step ever reads a partly written table and no table mixes
-rows of two attempts.
+stopped run up to the first wave with an unfinished table, rebuilds that
+wave's unfinished tables and every later wave, so no later step ever reads
+a partly written table and no table mixes rows of two attempts.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -28,7 +34,7 @@ from pitchlake.operators import cleaning, clustering, press, stats
 from pitchlake.plans.inputs import LakeInputs
 from pitchlake.schemas import SILVER_FIXTURES
 from pitchlake.sources.lake import (
-    path_exists, read_marker, read_table, table_path, write_marker, write_table,
+    path_exists, read_marker, read_table, spread, table_path, write_marker, write_table,
 )
 
 log = logging.getLogger(__name__)
@@ -87,43 +93,59 @@ class LakeRun:
     def _marker(self, layer: str, name: str) -> str:
         return f"{self.root}/_progress/{self.run_id}/{layer}.{name}"
 
-    def run_step(self, step: Step) -> int:
-        marker = self._marker(step.layer, step.name)
-        if self.resume and not self._rebuilding:
-            done = read_marker(self.spark, marker)
-            if done is not None and path_exists(
-                    self.spark, self.path(step.layer, step.name) + "/_SUCCESS"):
-                rows = int(json.loads(done)["rows"])
-                self.counts[(step.layer, step.name)] = rows
-                return rows
-            self._rebuilding = True
+    def finished_rows(self, step: Step) -> int | None:
+        """Rows of ``step``'s table if this run already committed it, else None."""
+        done = read_marker(self.spark, self._marker(step.layer, step.name))
+        if done is None or not path_exists(
+                self.spark, self.path(step.layer, step.name) + "/_SUCCESS"):
+            return None
+        return int(json.loads(done)["rows"])
+
+    def build(self, step: Step) -> int:
         rows = write_table(step.build(), self.path(step.layer, step.name), step.partition_by)
-        write_marker(self.spark, marker, json.dumps({"rows": rows}))
+        write_marker(self.spark, self._marker(step.layer, step.name), json.dumps({"rows": rows}))
         self.counts[(step.layer, step.name)] = rows
         log.info("wrote %s.%s: %d rows", step.layer, step.name, rows)
         if self.on_written is not None:
             self.on_written(step.layer, step.name, rows)
         return rows
 
+    def run_wave(self, wave: list[Step]) -> None:
+        """Build a wave's tables concurrently; on resume keep those already committed."""
+        todo = []
+        for step in wave:
+            rows = self.finished_rows(step) if self.resume and not self._rebuilding else None
+            if rows is None:
+                todo.append(step)
+            else:
+                self.counts[(step.layer, step.name)] = rows
+        if not todo:
+            return
+        self._rebuilding = True
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            futures = [pool.submit(self.build, step) for step in todo]
+        for f in futures:
+            f.result()
+
     # -- layers ---------------------------------------------------------------
-    def bronze_steps(self) -> list[Step]:
+    def bronze_steps(self) -> list[list[Step]]:
         i = self.inputs
         sources = dict(zip(BRONZE, (i.fixtures, i.teams, i.leagues, i.countries, i.matches,
                                     i.events, i.news)))
-        return [Step("bronze", n, (lambda df=df: df)) for n, df in sources.items()]
+        return [[Step("bronze", n, (lambda df=df: df)) for n, df in sources.items()]]
 
-    def silver_steps(self) -> list[Step]:
+    def silver_steps(self) -> list[list[Step]]:
         b = partial(self.read, "bronze")
         kw = self.inputs.keywords
-        return [
+        return [[
             Step("silver", "fixtures", lambda: cleaning.clean_fixtures(b("fixtures")),
                  ("year", "month")),
             Step("silver", "matches", lambda: cleaning.flatten_matches(b("matches"))),
             Step("silver", "events", lambda: cleaning.flatten_events(b("events"))),
-            Step("silver", "news", lambda: cleaning.topic_news(b("news"), kw)),
-        ]
+            Step("silver", "news", lambda: cleaning.topic_news(spread(b("news")), kw)),
+        ]]
 
-    def gold_steps(self) -> list[Step]:
+    def gold_steps(self) -> list[list[Step]]:
         s = partial(self.read, "silver")
         b = partial(self.read, "bronze")
         g = partial(self.read, "gold")
@@ -133,21 +155,22 @@ class LakeRun:
             mentions = press.press_mentions(s("news"), i.aliases)
             return press.player_press(g("player_stats"), mentions)
 
-        return [
-            Step("gold", "league_season_stats", lambda: stats.league_season_stats(
-                s("fixtures"), b("leagues"), b("countries"))),
-            Step("gold", "team_home_stats", lambda: stats.team_home_stats(
-                s("fixtures"), b("teams"))),
-            Step("gold", "event_type_stats", lambda: stats.event_type_stats(s("events"))),
-            Step("gold", "player_stats", lambda: stats.player_stats(s("events"))),
-            Step("gold", "player_press", linked),
-            Step("gold", "player_event_stats", lambda: stats.player_event_stats(s("events"))),
-            Step("gold", "news_articles", lambda: press.news_articles(s("news"))),
-            Step("gold", "word_frequencies", lambda: press.word_frequencies(
-                g("news_articles"), i.stop_words)),
-        ]
-
-    def model_steps(self, rewrite_words: bool = False) -> list[Step]:
+        steps = {
+            "league_season_stats": lambda: stats.league_season_stats(
+                s("fixtures"), b("leagues"), b("countries")),
+            "team_home_stats": lambda: stats.team_home_stats(s("fixtures"), b("teams")),
+            "event_type_stats": lambda: stats.event_type_stats(s("events")),
+            "player_stats": lambda: stats.player_stats(s("events")),
+            "player_press": linked,
+            "player_event_stats": lambda: stats.player_event_stats(s("events")),
+            "news_articles": lambda: press.news_articles(s("news")),
+            "word_frequencies": lambda: press.word_frequencies(g("news_articles"), i.stop_words),
+        }
+        later = ("player_press", "word_frequencies")  # read gold player_stats, news_articles
+        return [[Step("gold", n, f) for n, f in steps.items() if n not in later],
+                [Step("gold", n, steps[n]) for n in later]]
+
+    def model_steps(self, rewrite_words: bool = False) -> list[list[Step]]:
         g = partial(self.read, "gold")
         i = self.inputs
 
@@ -165,14 +188,17 @@ class LakeRun:
         if rewrite_words:
             steps.append(Step("gold", "word_frequencies", lambda: press.word_frequencies(
                 g("news_articles"), i.stop_words)))
-        return steps
-
-    def run(self, steps: list[Step]) -> DataFrame:
-        """Run ``steps`` in order; one (layer, table, rows) row per step."""
-        rows = [(st.layer, st.name, self.run_step(st)) for st in steps]
+        return [steps]
+
+    def run(self, waves: list[list[Step]]) -> DataFrame:
+        """Run the waves in order; one (layer, table, rows) row per table, in wave order."""
+        for wave in waves:
+            self.run_wave(wave)
+        rows = [(st.layer, st.name, self.counts[(st.layer, st.name)])
+                for wave in waves for st in wave]
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
 
-    def all_steps(self) -> list[Step]:
+    def all_steps(self) -> list[list[Step]]:
         return self.bronze_steps() + self.silver_steps() + self.gold_steps() + self.model_steps()
 
 

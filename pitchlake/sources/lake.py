@@ -91,3 +91,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A text source stored as one file or one row group is read by a single
+    task, which would then also do all the cleaning and tokenizing. A large
+    source already yields many partitions and is returned unchanged, so no
+    shuffle is added where the scan is parallel by itself.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
