@@ -27,15 +27,23 @@ def collapse_whitespace(c: Column) -> Column:
     return trim_spaces(F.regexp_replace(c, WHITESPACE_RUN, " "))
 
 
+def literal_alternation(needles: Iterable[str]) -> str:
+    """A regex matching any of the literal strings (each quoted, no metacharacters)."""
+    return "|".join("\\Q" + t.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+                    for t in dict.fromkeys(needles))
+
+
 def contains_any(c: Column, needles: Iterable[str]) -> Column:
-    """True when ``c`` contains at least one of the literal substrings."""
+    """True when ``c`` contains at least one of the literal substrings.
+
+    One regular expression scans ``c`` once: an OR of ``contains`` tests
+    would evaluate ``c`` again for every needle, since Spark does not share
+    a repeated subexpression inside a filter.
+    """
     terms = list(dict.fromkeys(needles))
     if not terms:
         return F.lit(False)
-    cond = c.contains(terms[0])
-    for t in terms[1:]:
-        cond = cond | c.contains(t)
-    return cond
+    return c.rlike(literal_alternation(terms))
 
 
 def word_tokens(c: Column) -> Column:

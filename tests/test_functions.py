@@ -69,3 +69,12 @@ def test_accent_folding(spark):
     df = spark.createDataFrame([("Oren de Várk Ñoño Ölzör Çelik",)], "t string")
     assert df.select(fold_case_accents(F.col("t"))).first()[0] == "oren de vark nono olzor celik"
     assert len(ACCENTED) > 200
+
+
+def test_contains_any_is_literal(spark):
+    from pitchlake.functions.text import contains_any
+    texts = ["a.c", "abc", r"x\Ey", "(la liga)", "LALIGA"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    needles = [".c", r"\E", "(la", "laliga"]
+    got = [r[0] for r in df.select(contains_any(F.col("t"), needles)).collect()]
+    assert got == [any(n in t for n in needles) for t in texts] == [True, False, True, True, False]
