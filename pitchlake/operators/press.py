@@ -20,6 +20,7 @@ from pitchlake.functions.text import fold_case_accents, whole_word_pattern, word
 from pitchlake.operators.cleaning import TOPIC_NEWS_SQL
 from pitchlake.operators.sqltext import with_views
 from pitchlake.operators.stats import EVENTS_VIEW, PLAYER_STATS_SQL_BODY
+from pitchlake.session import shared_dir
 
 NEWS_ARTICLE_COLUMNS = ["title", "content", "author", "source", "publish_time"]
 MIN_WORD_LENGTH = 4
@@ -40,7 +41,10 @@ def _contains_pairs(hay: DataFrame, text: str, needles: DataFrame, needle: str,
     long_ = needles.filter(F.length(needle) >= GRAM)
     if short.count() > max_broadcast:
         raise ValueError("too many aliases shorter than three characters to broadcast")
-    keyed = hay.withColumn("_row", F.monotonically_increasing_id())
+    # Row ids are fixed in a reliable checkpoint before both uses: recomputing
+    # a lost shuffle output may reorder rows and so renumber them.
+    shared_dir(hay.sparkSession)
+    keyed = hay.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     grams = keyed.select(
         "_row",
         F.explode(F.array_distinct(F.transform(

@@ -114,6 +114,68 @@ def outcome_shares(fixtures: DataFrame) -> DataFrame:
     )
 
 
+def club_results(fixtures: DataFrame) -> DataFrame:
+    """Each fixture seen from both clubs: one row per (match, club) with goals for and against.
+
+    A generator in the scan's stage, so it adds no shuffle; the statistics
+    that follow aggregate partially before theirs.
+    """
+    def side(team: str, scored: str, conceded: str):
+        return F.struct(F.col(team).alias("team_id"), F.col(scored).alias("goals_for"),
+                        F.col(conceded).alias("goals_against"))
+    return fixtures.select(
+        "season", "league_id",
+        F.explode(F.array(side("home_team_api_id", "home_team_goal", "away_team_goal"),
+                          side("away_team_api_id", "away_team_goal", "home_team_goal")))
+        .alias("r")).select("season", "league_id", "r.*")
+
+
+def team_match_stats(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per club over home and away matches: results, goals and rounded mean goals."""
+    res = club_results(fixtures)
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    agg = res.groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(gf > ga).alias("wins"), F.count_if(gf == ga).alias("draws"),
+        F.count_if(gf < ga).alias("losses"),
+        F.sum(gf).cast("bigint").alias("goals_for"),
+        F.sum(ga).cast("bigint").alias("goals_against"),
+        rounded_mean("goals_for", INTEGER).alias("avg_scored"),
+        rounded_mean("goals_against", INTEGER).alias("avg_conceded"),
+    )
+    names = team_names(teams).withColumnRenamed("team_api_id", "team_id")
+    return agg.join(names, "team_id", "left").select(
+        "team_id", "matches", "wins", "draws", "losses", "goals_for", "goals_against",
+        "avg_scored", "avg_conceded", "team")
+
+
+def league_standings(fixtures: DataFrame) -> DataFrame:
+    """Per season, league and club: the league table with 3 points a win and 1 a draw.
+
+    Clubs are ranked within their season and league by points, then goal
+    difference, then goals scored, then club id. The ranking window sees one
+    league season's clubs at a time.
+    """
+    from pyspark.sql import Window
+    res = club_results(fixtures)
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    table = res.groupBy("season", "league_id", "team_id").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(gf > ga).alias("won"), F.count_if(gf == ga).alias("drawn"),
+        F.count_if(gf < ga).alias("lost"),
+        F.sum(gf).cast("bigint").alias("goals_for"),
+        F.sum(ga).cast("bigint").alias("goals_against"),
+    ).withColumns({
+        "goal_difference": F.col("goals_for") - F.col("goals_against"),
+        "points": F.col("won") * 3 + F.col("drawn"),
+    })
+    order = Window.partitionBy("season", "league_id").orderBy(
+        F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("team_id"))
+    return table.withColumn("position", F.row_number().over(order).cast("int")).select(
+        "season", "league_id", "position", "team_id", "played", "won", "drawn", "lost",
+        "goals_for", "goals_against", "goal_difference", "points")
+
+
 # Reference SQL (DuckDB). ``silver_fixtures`` and ``silver_events`` are
 # supplied as CTEs by the callers from the cleaning SQL.
 
@@ -192,3 +254,38 @@ OUTCOME_SHARES_SQL = with_views(OUTCOME_SHARES_SQL_BODY, FIXTURES_VIEW)
 WRITE_FIXTURES_PARTITIONED_SQL = with_views(
     "SELECT year, month, count(*)::BIGINT AS rows FROM silver_fixtures GROUP BY year, month",
     FIXTURES_VIEW)
+
+CLUB_RESULTS_SQL_BODY = """
+SELECT season, league_id, home_team_api_id AS team_id, home_team_goal AS goals_for,
+       away_team_goal AS goals_against FROM silver_fixtures
+UNION ALL
+SELECT season, league_id, away_team_api_id, away_team_goal, home_team_goal FROM silver_fixtures
+"""
+
+TEAM_MATCH_STATS_SQL = with_views(f"""
+SELECT s.*, t.team FROM (
+  SELECT team_id, count(*) AS matches, count_if(goals_for > goals_against) AS wins,
+         count_if(goals_for = goals_against) AS draws, count_if(goals_for < goals_against) AS losses,
+         sum(goals_for)::BIGINT AS goals_for, sum(goals_against)::BIGINT AS goals_against,
+         {duck_int_mean('goals_for')} AS avg_scored, {duck_int_mean('goals_against')} AS avg_conceded
+  FROM club_results GROUP BY team_id) s
+LEFT JOIN (SELECT team_api_id, arg_min(team_long_name, id) AS team FROM teams
+           GROUP BY team_api_id) t ON t.team_api_id = s.team_id
+""", FIXTURES_VIEW, ("club_results", CLUB_RESULTS_SQL_BODY))
+
+LEAGUE_STANDINGS_SQL = with_views("""
+SELECT season, league_id,
+       row_number() OVER (PARTITION BY season, league_id
+                          ORDER BY points DESC, goal_difference DESC, goals_for DESC,
+                                   team_id)::INTEGER AS position,
+       team_id, played, won, drawn, lost, goals_for, goals_against, goal_difference, points
+FROM (SELECT season, league_id, team_id, count(*) AS played,
+             count_if(goals_for > goals_against) AS won,
+             count_if(goals_for = goals_against) AS drawn,
+             count_if(goals_for < goals_against) AS lost,
+             sum(goals_for)::BIGINT AS goals_for, sum(goals_against)::BIGINT AS goals_against,
+             (sum(goals_for) - sum(goals_against))::BIGINT AS goal_difference,
+             count_if(goals_for > goals_against) * 3 + count_if(goals_for = goals_against)
+               AS points
+      FROM club_results GROUP BY season, league_id, team_id)
+""", FIXTURES_VIEW, ("club_results", CLUB_RESULTS_SQL_BODY))

@@ -54,3 +54,8 @@ class SourceFolder:
             countries=t("countries"), matches=t("match_feed"), events=t("match_events"),
             news=self.articles(), aliases=t("press_aliases"), stop_words=t("stop_words"),
         )
+
+
+def names_frame(spark: SparkSession, values, column: str) -> DataFrame:
+    """A one-column parameter table (aliases, stop words) from a Python list."""
+    return spark.createDataFrame([(v,) for v in values], f"{column} string")

@@ -168,6 +168,17 @@ def outcome_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.outcome_shares(Job(spark, tables_dir, "outcome_shares").fixtures())
 
 
+def team_match_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per club over home and away matches: results, goals and rounded means."""
+    j = Job(spark, tables_dir, "team_match_stats")
+    return stats.team_match_stats(j.fixtures(), j.src.table("teams"))
+
+
+def league_standings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League tables: points, goal difference and position of each club per season."""
+    return stats.league_standings(Job(spark, tables_dir, "league_standings").fixtures())
+
+
 # -- press ----------------------------------------------------------------------
 
 def press_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +340,12 @@ def team_cluster_centres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.cluster_centres(fit, "teams").orderBy("cluster")
 
 
+def player_cluster_centres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player cluster centres in standardized space, with member counts."""
+    j = Job(spark, tables_dir, "player_cluster_centres")
+    return clustering.cluster_centres(_player_fit(j), "players").orderBy("cluster")
+
+
 def team_cluster_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and mean raw scoring and conceding per team cluster."""
     j = Job(spark, tables_dir, "team_cluster_profile")

@@ -23,6 +23,8 @@ CASES = [
     (jobs.player_stats_job, stats.PLAYER_STATS_SQL),
     (jobs.player_event_stats_job, stats.PLAYER_EVENT_STATS_SQL),
     (jobs.outcome_shares_job, stats.OUTCOME_SHARES_SQL),
+    (jobs.team_match_stats_job, stats.TEAM_MATCH_STATS_SQL),
+    (jobs.league_standings_job, stats.LEAGUE_STANDINGS_SQL),
     (jobs.write_fixtures_partitioned_job, stats.WRITE_FIXTURES_PARTITIONED_SQL),
     (jobs.press_mentions_job, press.PRESS_MENTIONS_SQL),
     (jobs.press_mentions_whole_words_job, press.PRESS_MENTIONS_WHOLE_WORDS_SQL),
