@@ -10,9 +10,9 @@ again at any time without losing or doubling rows:
   round means only when the table is written; each micro-batch replaces
   the gold table with the complete current result, so replaying a batch
   after a failure writes the same table again;
-* the current matches table is merged per micro-batch into a new version
-  named after the batch, built from the latest earlier version, so a
-  replayed batch rebuilds the same version.
+* the current matches table and the mention counts are merged per
+  micro-batch into a new version named after the batch, built from the
+  latest earlier version, so a replayed batch rebuilds the same version.
 
 By default a job processes everything available and stops
 (``availableNow``); pass ``processing_time`` to keep it running.
@@ -53,18 +53,9 @@ def _start(writer: DataStreamWriter, checkpoint: str, processing_time: str | Non
 
 
 def _replace_each_batch(result: DataFrame, target: str, finish: Callable[[DataFrame], DataFrame],
-                        checkpoint: str, processing_time: str | None,
-                        snapshot: str | None = None) -> StreamingQuery:
-    """Keep ``target`` equal to ``finish`` of the complete aggregate after every batch.
-
-    With ``snapshot``, the aggregate is first written there in full and
-    ``finish`` reads it back: every state partition then commits before a
-    join may read only part of the batch.
-    """
+                        checkpoint: str, processing_time: str | None) -> StreamingQuery:
+    """Keep ``target`` equal to ``finish`` of the complete aggregate after every batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if snapshot is not None:
-            write_table(batch, snapshot)
-            batch = read_table(batch.sparkSession, snapshot)
         write_table(finish(batch), target)
     return _start(result.writeStream.outputMode("complete").foreachBatch(publish),
                   checkpoint, processing_time)
@@ -179,19 +170,23 @@ def word_frequencies_stream(spark: SparkSession, source: str, stop_words: DataFr
 def press_mentions_stream(spark: SparkSession, source: str, aliases: DataFrame, target: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Keep per-alias mention counts current as articles arrive; zero counts kept."""
+    """Keep per-alias mention counts current as articles arrive; zero counts kept.
+
+    Each micro-batch is counted by the batch operator (one pass over the
+    batch's articles, alias list size-checked before it is broadcast) and
+    added to the previous version of the table, giving the batch's version.
+    """
     articles = arriving(spark, source, ARTICLES, max_files_per_trigger)
-    bodies = cleaning.topic_news(articles).select(F.lower("content").alias("_body"))
-    needles = aliases.select("alias", F.lower("alias").alias("_needle"))
-    hits = bodies.join(F.broadcast(needles), F.col("_body").contains(F.col("_needle")))
-    state = hits.groupBy("alias").agg(F.count(F.lit(1)).alias("mentions"))
 
-    def finish(df: DataFrame) -> DataFrame:
-        return (aliases.select("alias").join(df, "alias", "left")
-                .select("alias", F.coalesce("mentions", F.lit(0)).cast("bigint")
-                        .alias("mentions")))
-    return _replace_each_batch(state, target, finish, checkpoint, processing_time,
-                               snapshot=f"{checkpoint.rstrip('/')}/snapshot")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = press.press_mentions(cleaning.topic_news(batch), aliases)
+        earlier = [v for v in _versions(spark, target) if v < batch_id]
+        if earlier:
+            prev = read_table(spark, _version_path(target, earlier[-1]))
+            counts = (counts.unionByName(prev).groupBy("alias")
+                      .agg(F.sum("mentions").cast("bigint").alias("mentions")))
+        write_table(counts, _version_path(target, batch_id))
+    return _start(articles.writeStream.foreachBatch(add), checkpoint, processing_time)
 
 
 # -- current matches ------------------------------------------------------------------
@@ -208,12 +203,21 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(out)
 
 
-def current_matches(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest committed version of the current matches table, or None."""
+def _version_path(target: str, version: int) -> str:
+    return f"{target}/{VERSION_PREFIX}{version:012d}"
+
+
+def latest_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest committed version of a table written one version per batch, or None."""
     versions = _versions(spark, target)
     if not versions:
         return None
-    return read_table(spark, f"{target}/{VERSION_PREFIX}{versions[-1]:012d}")
+    return read_table(spark, _version_path(target, versions[-1]))
+
+
+def current_matches(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest committed version of the current matches table, or None."""
+    return latest_version(spark, target)
 
 
 def feed_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -224,8 +228,7 @@ def feed_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         earlier = [v for v in _versions(spark, target) if v < batch_id]
-        current = (read_table(spark, f"{target}/{VERSION_PREFIX}{earlier[-1]:012d}")
-                   if earlier else None)
+        current = read_table(spark, _version_path(target, earlier[-1])) if earlier else None
         merged = upsert.merge_deliveries(current, batch)
-        write_table(merged, f"{target}/{VERSION_PREFIX}{batch_id:012d}")
+        write_table(merged, _version_path(target, batch_id))
     return _start(feed.writeStream.foreachBatch(merge), checkpoint, processing_time)

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pitchlake.operators import cleaning, stats, upsert
+from pitchlake.operators import cleaning, press, stats, upsert
 from pitchlake.plans.inputs import SourceFolder
 from pitchlake.sources.lake import read_table
 from pitchlake.streaming import jobs as streams
@@ -60,3 +60,17 @@ def test_feed_upsert_stream_newest_wins(spark, odd):
     got = streams.current_matches(spark, target).select(*upsert.CURRENT_COLUMNS)
     assert _rows(got) == _rows(upsert.merge_deliveries(None, feed))
     assert got.count() == feed.select("match_id").distinct().count()
+
+
+def test_press_streams_equal_batch(spark, odd):
+    folder = SourceFolder(spark, odd)
+    articles, aliases = folder.table("articles"), folder.table("press_aliases")
+    stops = folder.table("stop_words")
+    topic = cleaning.topic_news(articles)
+    pm = _waves(spark, articles, lambda s, t, c: streams.press_mentions_stream(
+        spark, s, aliases, t, c, 1))
+    assert _rows(streams.latest_version(spark, pm)) == _rows(press.press_mentions(topic, aliases))
+    wf = _waves(spark, articles, lambda s, t, c: streams.word_frequencies_stream(
+        spark, s, stops, t, c, 1))
+    expected = press.word_frequencies(press.news_articles(topic), stops)
+    assert _rows(read_table(spark, wf)) == _rows(expected)
