@@ -111,22 +111,25 @@ def lloyd(df: DataFrame, coords: Sequence[str], start: Sequence[Sequence[float]]
     centres = [list(map(float, c)) for c in start]
     prev = None
     rounds = 0
+    means = None
     while rounds < max_rounds:
         stats = _round_stats(df, coords, prev, centres)
         rounds += 1
         moved = sum(r["moved"] for r in stats.values())
-        new = [[float(stats[i][x]) for x in coords] if i in stats else list(centres[i])
-               for i in range(len(centres))]
-        if reseed_empty and len(stats) < len(centres):
-            new = _reseed(df, coords, new, stats)
+        means = [[float(stats[i][x]) for x in coords] if i in stats else list(centres[i])
+                 for i in range(len(centres))]
         if prev is not None and moved == 0:
+            labelled_by = centres
             break
-        prev, centres = centres, new
-    labelled = df.withColumn("cluster", nearest(coords, centres)["cluster"].cast("int"))
-    final = _round_stats(df, coords, None, centres)
-    out = [[float(final[i][x]) for x in coords] if i in final else list(centres[i])
-           for i in range(len(centres))]
-    return LloydResult(labelled, out, rounds)
+        if reseed_empty and len(stats) < len(centres):
+            means = _reseed(df, coords, means, stats)
+        prev, centres = centres, means
+    else:
+        # the round limit ended the loop: the last round assigned by the
+        # previous centres and moved them to ``centres``
+        labelled_by, means = (prev if prev is not None else centres), centres
+    labelled = df.withColumn("cluster", nearest(coords, labelled_by)["cluster"].cast("int"))
+    return LloydResult(labelled, means, rounds)
 
 
 def _reseed(df, coords, centres, stats):

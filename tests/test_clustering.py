@@ -154,3 +154,36 @@ def test_player_clusters_and_shares(spark, odd):
     means = [r["mean_actions"] for r in profile]
     assert means == sorted(means, reverse=True)
     assert list(itertools.accumulate(r["players"] for r in profile))[-1] == len(players)
+
+
+def _brute_lloyd(points, centres, max_rounds):
+    centres = [list(c) for c in centres]
+    prev = None
+    for _ in range(max_rounds):
+        assign = []
+        for p in points:
+            d = [sum((a - b) ** 2 for a, b in zip(p, c)) for c in centres]
+            assign.append(d.index(min(d)))
+        for k in range(len(centres)):
+            members = [p for p, c in zip(points, assign) if c == k]
+            if members:
+                centres[k] = [sum(m[i] for m in members) / len(members) for i in range(len(p))]
+        if assign == prev:
+            break
+        prev = assign
+    return assign, centres
+
+
+@pytest.mark.parametrize("max_rounds", [1, 2, 3, 20])
+def test_lloyd_round_limit(spark, max_rounds):
+    rnd = random.Random(9)
+    pts = [(rnd.uniform(0, 10), rnd.uniform(0, 10)) for _ in range(60)]
+    start = [(0.0, 0.0), (1.0, 1.0), (9.0, 9.0)]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)],
+                               "i int, x double, y double")
+    res = clustering.lloyd(df, ["x", "y"], start, max_rounds=max_rounds)
+    assign, centres = _brute_lloyd(pts, start, max_rounds)
+    got = {r["i"]: r["cluster"] for r in res.labelled.collect()}
+    assert [got[i] for i in range(len(pts))] == assign
+    for c, e in zip(res.centres, centres):
+        assert c == pytest.approx(e)
