@@ -88,7 +88,11 @@ def fold_case_accents(c: Column) -> Column:
 
 
 def whole_word_pattern(needle: Column) -> Column:
-    """Regex matching ``needle`` literally, not next to a letter or digit."""
+    """Regex matching ``needle`` literally, not next to a letter or digit.
+
+    The literal comes first, so the regex engine searches for it directly;
+    a lookbehind spanning the match then checks the character before it.
+    """
     quoted = F.concat(F.lit(r"\Q"), F.replace(needle, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
                       F.lit(r"\E"))
-    return F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))
+    return F.concat(quoted, F.lit(r"(?<![\p{L}\p{Nd}]"), quoted, F.lit(r")(?![\p{L}\p{Nd}])"))
