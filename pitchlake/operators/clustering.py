@@ -10,7 +10,6 @@ the mean squared distance from x to cluster C is
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,8 +23,6 @@ from pitchlake.operators.stats import (
     EVENTS_VIEW, FIXTURES_VIEW, PLAYER_STATS_SQL_BODY, TEAM_HOME_STATS_SQL_BODY,
 )
 
-log = logging.getLogger(__name__)
-
 TEAM_FEATURES = ("avg_scored", "avg_conceded", "home_matches")
 PLAYER_FEATURES = ("actions", "avg_duration")
 TEAM_TIERS = ("top", "middle", "weak")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.aggregates import sort_columns
 from pitchlake.operators import cleaning, clustering, press, quality, reports, stats, upsert
 from pitchlake.plans.inputs import SourceFolder
-from pitchlake.plans.lake import BRONZE, GOLD, SILVER, LakeRun
+from pitchlake.plans.lake import LakeRun
 from pitchlake.schemas import SILVER_FIXTURES
 from pitchlake.session import run_root
 from pitchlake.sources.lake import read_table, table_path, write_table
@@ -38,10 +38,10 @@ class Job:
         return self._root
 
     def publish(self, df: DataFrame, layer: str, table: str, order=None,
-                partition_by: tuple[str, ...] = ()) -> DataFrame:
+                partition_by: tuple[str, ...] = (), schema=None) -> DataFrame:
+        """Write ``df`` as ``layer/table`` and return it read back (``schema`` types partitions)."""
         path = table_path(self.root, layer, table)
         write_table(df, path, partition_by)
-        schema = SILVER_FIXTURES if partition_by == ("year", "month") else None
         out = read_table(self.spark, path, schema).select(*df.columns)
         return out.orderBy(*sort_columns(order)) if order else out
 
@@ -82,7 +82,8 @@ class Job:
 def clean_fixtures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver fixtures, written partitioned by year and month."""
     j = Job(spark, tables_dir, "clean_fixtures")
-    return j.publish(j.fixtures(), "silver", "fixtures", partition_by=("year", "month"))
+    return j.publish(j.fixtures(), "silver", "fixtures", partition_by=("year", "month"),
+                     schema=SILVER_FIXTURES)
 
 
 def flatten_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +415,8 @@ def match_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_fixtures_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver fixtures laid out by year and month; rows per folder written."""
     j = Job(spark, tables_dir, "write_fixtures_partitioned")
-    table = j.publish(j.fixtures(), "silver", "fixtures", partition_by=("year", "month"))
+    table = j.publish(j.fixtures(), "silver", "fixtures", partition_by=("year", "month"),
+                      schema=SILVER_FIXTURES)
     return table.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -462,6 +464,3 @@ def lake_full_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 21 bronze, silver and gold tables in dependency order."""
     lake = _lake(spark, tables_dir, "lake_full_run")
     return lake.run(lake.all_steps())
-
-
-LAYER_TABLES = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}

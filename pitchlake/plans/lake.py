@@ -47,6 +47,9 @@ MODEL = ("team_clusters", "player_clusters")
 
 RESULT_SCHEMA = "layer string, table string, rows bigint"
 
+# Read schemas of tables whose partition columns need fixed types.
+READ_SCHEMAS = {("silver", "fixtures"): SILVER_FIXTURES}
+
 
 class LakeStopped(RuntimeError):
     """Raised by a progress callback to stop a run between two tables."""
@@ -87,8 +90,7 @@ class LakeRun:
         return table_path(self.root, layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        schema = SILVER_FIXTURES if (layer, name) == ("silver", "fixtures") else None
-        return read_table(self.spark, self.path(layer, name), schema)
+        return read_table(self.spark, self.path(layer, name), READ_SCHEMAS.get((layer, name)))
 
     def _marker(self, layer: str, name: str) -> str:
         return f"{self.root}/_progress/{self.run_id}/{layer}.{name}"
