@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.aggregates import rounded_mean
+from pitchlake.functions.aggregates import mean_parts, round_mean_of_parts, rounded_mean
 from pitchlake.operators.cleaning import CLEAN_FIXTURES_SQL, FLATTEN_EVENTS_SQL
 from pitchlake.operators.sqltext import with_views
 
@@ -103,6 +103,44 @@ def player_event_stats(events: DataFrame) -> DataFrame:
 PLAYER_EVENT_ORDER = ("-events", "player", "team", "event_type")
 
 
+def event_groups(events: DataFrame) -> DataFrame:
+    """Events counted at the finest grain the event statistics need.
+
+    One row per (player, team, event_type), events without a player
+    included, holding the row count and the exact duration sum and count.
+    The three event statistics roll up from it, so a lake run scans and
+    shuffles the event table once instead of three times.
+    """
+    units, timed = mean_parts("duration")
+    return events.groupBy("player", "team", "event_type").agg(
+        F.count(F.lit(1)).alias("rows"), units.alias("units"), timed.alias("timed"))
+
+
+def _roll_up(groups: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+    agg = groups.groupBy(*keys).agg(
+        F.sum("rows").alias(count_name), F.sum("units").alias("units"),
+        F.sum("timed").alias("timed"))
+    return agg.select(*keys, F.col(count_name).cast("bigint").alias(count_name),
+                      round_mean_of_parts(F.col("units"), F.col("timed")).alias("avg_duration"))
+
+
+def event_type_stats_from_groups(groups: DataFrame) -> DataFrame:
+    """``event_type_stats`` rolled up from ``event_groups``."""
+    return _roll_up(groups, ["event_type", "team"], "events")
+
+
+def player_stats_from_groups(groups: DataFrame) -> DataFrame:
+    """``player_stats`` rolled up from ``event_groups``."""
+    return _roll_up(groups.filter(F.col("player").isNotNull()), ["player", "team"], "actions")
+
+
+def player_event_stats_from_groups(groups: DataFrame) -> DataFrame:
+    """``player_event_stats`` read off ``event_groups``."""
+    return groups.filter(F.col("player").isNotNull() & F.col("event_type").isNotNull()).select(
+        "player", "team", "event_type", F.col("rows").cast("bigint").alias("events"),
+        round_mean_of_parts(F.col("units"), F.col("timed")).alias("avg_duration"))
+
+
 def outcome_shares(fixtures: DataFrame) -> DataFrame:
     """Per (season, league): matches and the shares of home wins, draws and away wins."""
     n = F.count(F.lit(1))

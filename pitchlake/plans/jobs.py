@@ -431,6 +431,7 @@ def _report(lake: LakeRun, layer: str) -> DataFrame:
         [(t, r) for (lay, t), r in lake.counts.items() if lay == layer], "table string, rows bigint")
 
 
+
 def bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the seven sources as bronze tables; rows written per table."""
     lake = _lake(spark, tables_dir, "bronze_ingest")

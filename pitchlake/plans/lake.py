@@ -8,7 +8,9 @@ its row count observed during the write.
 Tables are built in waves: the tables of one wave depend only on earlier
 waves, so their Spark jobs are submitted together and share the cluster;
 the next wave starts when all of them have committed. Small dimension
-copies then no longer wait behind the large event table.
+copies then no longer wait behind the large event table. The three event
+statistics roll up from one aggregate of the events at their finest grain
+(``_work/event_groups``), so the event table is scanned and shuffled once.
 
 A run can be stopped at any point and resumed. After each table's write has
 committed, a marker holding its row count is written under
@@ -46,6 +48,8 @@ GOLD = ("league_season_stats", "team_home_stats", "event_type_stats", "player_st
 MODEL = ("team_clusters", "player_clusters")
 
 RESULT_SCHEMA = "layer string, table string, rows bigint"
+# Intermediate tables shared by several gold tables; not reported as lake tables.
+WORK = "_work"
 
 # Read schemas of tables whose partition columns need fixed types.
 READ_SCHEMAS = {("silver", "fixtures"): SILVER_FIXTURES}
@@ -151,26 +155,33 @@ class LakeRun:
         s = partial(self.read, "silver")
         b = partial(self.read, "bronze")
         g = partial(self.read, "gold")
+        w = partial(self.read, WORK)
         i = self.inputs
 
         def linked():
             mentions = press.press_mentions(s("news"), i.aliases)
             return press.player_press(g("player_stats"), mentions)
 
-        steps = {
+        first = {
             "league_season_stats": lambda: stats.league_season_stats(
                 s("fixtures"), b("leagues"), b("countries")),
             "team_home_stats": lambda: stats.team_home_stats(s("fixtures"), b("teams")),
-            "event_type_stats": lambda: stats.event_type_stats(s("events")),
-            "player_stats": lambda: stats.player_stats(s("events")),
-            "player_press": linked,
-            "player_event_stats": lambda: stats.player_event_stats(s("events")),
             "news_articles": lambda: press.news_articles(s("news")),
+        }
+        from_groups = {
+            "event_type_stats": lambda: stats.event_type_stats_from_groups(w("event_groups")),
+            "player_stats": lambda: stats.player_stats_from_groups(w("event_groups")),
+            "player_event_stats": lambda: stats.player_event_stats_from_groups(
+                w("event_groups")),
+        }
+        later = {
+            "player_press": linked,
             "word_frequencies": lambda: press.word_frequencies(g("news_articles"), i.stop_words),
         }
-        later = ("player_press", "word_frequencies")  # read gold player_stats, news_articles
-        return [[Step("gold", n, f) for n, f in steps.items() if n not in later],
-                [Step("gold", n, steps[n]) for n in later]]
+        groups = Step(WORK, "event_groups", lambda: stats.event_groups(s("events")))
+        return [[groups] + [Step("gold", n, f) for n, f in first.items()],
+                [Step("gold", n, f) for n, f in from_groups.items()],
+                [Step("gold", n, f) for n, f in later.items()]]
 
     def model_steps(self, rewrite_words: bool = False) -> list[list[Step]]:
         g = partial(self.read, "gold")
@@ -197,7 +208,7 @@ class LakeRun:
         for wave in waves:
             self.run_wave(wave)
         rows = [(st.layer, st.name, self.counts[(st.layer, st.name)])
-                for wave in waves for st in wave]
+                for wave in waves for st in wave if st.layer != WORK]
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
 
     def all_steps(self) -> list[list[Step]]:

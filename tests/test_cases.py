@@ -131,3 +131,16 @@ def test_word_frequencies(spark, news):
     got = dict(press.word_frequencies(press.news_articles(topic), stops).collect())
     assert got == {"alba": 2, "real": 1, "madrid": 1, "wellplayed": 1, "valencia": 1,
                    "sign": 1, "albanias": 1, "jong": 1, "atltico": 1}
+
+
+def test_event_rollups_equal_direct_aggregates(spark, odd):
+    from pitchlake.plans.inputs import SourceFolder
+    events = cleaning.flatten_events(SourceFolder(spark, odd).table("match_events"))
+    groups = stats.event_groups(events)
+    pairs = [(stats.event_type_stats(events), stats.event_type_stats_from_groups(groups)),
+             (stats.player_stats(events), stats.player_stats_from_groups(groups)),
+             (stats.player_event_stats(events), stats.player_event_stats_from_groups(groups))]
+    for direct, rolled in pairs:
+        assert rolled.columns == direct.columns
+        assert sorted(map(tuple, rolled.collect()), key=str) == \
+            sorted(map(tuple, direct.collect()), key=str)
