@@ -30,6 +30,10 @@ def league_season_stats(fixtures: DataFrame, leagues: DataFrame,
         rounded_mean("away_team_goal", INTEGER).alias("avg_away_goals"),
         F.sum("total_goals").cast("bigint").alias("total_goals"),
     )
+    return _with_league_names(agg, leagues, countries)
+
+
+def _with_league_names(agg: DataFrame, leagues: DataFrame, countries: DataFrame) -> DataFrame:
     league_names = leagues.select(F.col("id").alias("league_id"), F.col("name").alias("league"))
     country_names = countries.select(F.col("id").alias("country_id"),
                                      F.col("name").alias("country"))
@@ -60,6 +64,10 @@ def team_home_stats(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
         F.sum("home_team_goal").cast("bigint").alias("total_scored"),
         F.sum("away_team_goal").cast("bigint").alias("total_conceded"),
     )
+    return _with_team_names(agg, teams)
+
+
+def _with_team_names(agg: DataFrame, teams: DataFrame) -> DataFrame:
     names = team_names(teams).withColumnRenamed("team_api_id", "team_id")
     return agg.join(names, "team_id", "left").select(
         "team_id", "home_matches", "avg_scored", "avg_conceded", "total_scored",
@@ -103,6 +111,54 @@ def player_event_stats(events: DataFrame) -> DataFrame:
 PLAYER_EVENT_ORDER = ("-events", "player", "team", "event_type")
 
 
+def fixture_groups(fixtures: DataFrame) -> DataFrame:
+    """Fixtures counted per (season, league, country, home club) with exact goal sums.
+
+    League season and home-team statistics both roll up from it, so a lake
+    run scans and shuffles the fixtures once.
+    """
+    return fixtures.groupBy("season", "league_id", "country_id", "home_team_api_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("total_goals").alias("goals"), F.count("total_goals").alias("n_goals"),
+        F.sum("home_team_goal").alias("home_goals"), F.count("home_team_goal").alias("n_home"),
+        F.sum("away_team_goal").alias("away_goals"), F.count("away_team_goal").alias("n_away"))
+
+
+def _goal_sums(groups: DataFrame, keys) -> DataFrame:
+    return groups.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (
+        "matches", "goals", "n_goals", "home_goals", "n_home", "away_goals", "n_away")])
+
+
+def _mean(total: str, n: str):
+    return round_mean_of_parts(F.col(total), F.col(n), INTEGER)
+
+
+def league_season_stats_from_groups(groups: DataFrame, leagues: DataFrame,
+                                    countries: DataFrame) -> DataFrame:
+    """``league_season_stats`` rolled up from ``fixture_groups``."""
+    sums = _goal_sums(groups, ["season", "league_id", "country_id"])
+    agg = sums.select(
+        "season", "league_id", "country_id", F.col("matches").cast("bigint").alias("matches"),
+        _mean("goals", "n_goals").alias("avg_goals"),
+        _mean("home_goals", "n_home").alias("avg_home_goals"),
+        _mean("away_goals", "n_away").alias("avg_away_goals"),
+        F.col("goals").cast("bigint").alias("total_goals"))
+    return _with_league_names(agg, leagues, countries)
+
+
+def team_home_stats_from_groups(groups: DataFrame, teams: DataFrame) -> DataFrame:
+    """``team_home_stats`` rolled up from ``fixture_groups``."""
+    sums = _goal_sums(groups, ["home_team_api_id"])
+    agg = sums.select(
+        F.col("home_team_api_id").alias("team_id"),
+        F.col("matches").cast("bigint").alias("home_matches"),
+        _mean("home_goals", "n_home").alias("avg_scored"),
+        _mean("away_goals", "n_away").alias("avg_conceded"),
+        F.col("home_goals").cast("bigint").alias("total_scored"),
+        F.col("away_goals").cast("bigint").alias("total_conceded"))
+    return _with_team_names(agg, teams)
+
+
 def event_groups(events: DataFrame) -> DataFrame:
     """Events counted at the finest grain the event statistics need.
 

@@ -10,7 +10,8 @@ waves, so their Spark jobs are submitted together and share the cluster;
 the next wave starts when all of them have committed. Small dimension
 copies then no longer wait behind the large event table. The three event
 statistics roll up from one aggregate of the events at their finest grain
-(``_work/event_groups``), so the event table is scanned and shuffled once.
+(``_work/event_groups``) and the two fixture statistics from one of the
+fixtures (``_work/fixture_groups``), so each is scanned and shuffled once.
 
 A run can be stopped at any point and resumed. After each table's write has
 committed, a marker holding its row count is written under
@@ -162,13 +163,12 @@ class LakeRun:
             mentions = press.press_mentions(s("news"), i.aliases)
             return press.player_press(g("player_stats"), mentions)
 
-        first = {
-            "league_season_stats": lambda: stats.league_season_stats(
-                s("fixtures"), b("leagues"), b("countries")),
-            "team_home_stats": lambda: stats.team_home_stats(s("fixtures"), b("teams")),
-            "news_articles": lambda: press.news_articles(s("news")),
-        }
+        first = {"news_articles": lambda: press.news_articles(s("news"))}
         from_groups = {
+            "league_season_stats": lambda: stats.league_season_stats_from_groups(
+                w("fixture_groups"), b("leagues"), b("countries")),
+            "team_home_stats": lambda: stats.team_home_stats_from_groups(
+                w("fixture_groups"), b("teams")),
             "event_type_stats": lambda: stats.event_type_stats_from_groups(w("event_groups")),
             "player_stats": lambda: stats.player_stats_from_groups(w("event_groups")),
             "player_event_stats": lambda: stats.player_event_stats_from_groups(
@@ -178,8 +178,9 @@ class LakeRun:
             "player_press": linked,
             "word_frequencies": lambda: press.word_frequencies(g("news_articles"), i.stop_words),
         }
-        groups = Step(WORK, "event_groups", lambda: stats.event_groups(s("events")))
-        return [[groups] + [Step("gold", n, f) for n, f in first.items()],
+        groups = [Step(WORK, "event_groups", lambda: stats.event_groups(s("events"))),
+                  Step(WORK, "fixture_groups", lambda: stats.fixture_groups(s("fixtures")))]
+        return [groups + [Step("gold", n, f) for n, f in first.items()],
                 [Step("gold", n, f) for n, f in from_groups.items()],
                 [Step("gold", n, f) for n, f in later.items()]]
 

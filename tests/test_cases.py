@@ -144,3 +144,22 @@ def test_event_rollups_equal_direct_aggregates(spark, odd):
         assert rolled.columns == direct.columns
         assert sorted(map(tuple, rolled.collect()), key=str) == \
             sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_fixture_rollups_equal_direct_aggregates(spark, odd):
+    from pitchlake.plans.inputs import SourceFolder
+    src = SourceFolder(spark, odd)
+    fx = cleaning.clean_fixtures(src.table("league_matches"))
+    groups = stats.fixture_groups(fx)
+    pairs = [
+        (stats.league_season_stats(fx, src.table("leagues"), src.table("countries")),
+         stats.league_season_stats_from_groups(groups, src.table("leagues"),
+                                               src.table("countries"))),
+        (stats.team_home_stats(fx, src.table("teams")),
+         stats.team_home_stats_from_groups(groups, src.table("teams"))),
+    ]
+    for direct, rolled in pairs:
+        assert rolled.columns == direct.columns
+        assert [f.dataType for f in rolled.schema] == [f.dataType for f in direct.schema]
+        assert sorted(map(tuple, rolled.collect()), key=str) == \
+            sorted(map(tuple, direct.collect()), key=str)
