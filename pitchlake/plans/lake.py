@@ -161,28 +161,27 @@ class LakeRun:
 
         def linked():
             mentions = press.press_mentions(s("news"), i.aliases)
-            return press.player_press(g("player_stats"), mentions)
+            players = stats.player_stats_from_groups(w("event_groups"))
+            return press.player_press(players, mentions)
 
+        # wave 1 reads silver only; wave 2 reads the shared aggregates and news_articles
         first = {"news_articles": lambda: press.news_articles(s("news"))}
-        from_groups = {
+        second = {
             "league_season_stats": lambda: stats.league_season_stats_from_groups(
                 w("fixture_groups"), b("leagues"), b("countries")),
             "team_home_stats": lambda: stats.team_home_stats_from_groups(
                 w("fixture_groups"), b("teams")),
             "event_type_stats": lambda: stats.event_type_stats_from_groups(w("event_groups")),
             "player_stats": lambda: stats.player_stats_from_groups(w("event_groups")),
+            "player_press": linked,
             "player_event_stats": lambda: stats.player_event_stats_from_groups(
                 w("event_groups")),
-        }
-        later = {
-            "player_press": linked,
             "word_frequencies": lambda: press.word_frequencies(g("news_articles"), i.stop_words),
         }
         groups = [Step(WORK, "event_groups", lambda: stats.event_groups(s("events"))),
                   Step(WORK, "fixture_groups", lambda: stats.fixture_groups(s("fixtures")))]
         return [groups + [Step("gold", n, f) for n, f in first.items()],
-                [Step("gold", n, f) for n, f in from_groups.items()],
-                [Step("gold", n, f) for n, f in later.items()]]
+                [Step("gold", n, f) for n, f in second.items()]]
 
     def model_steps(self, rewrite_words: bool = False) -> list[list[Step]]:
         g = partial(self.read, "gold")

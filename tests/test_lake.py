@@ -37,13 +37,14 @@ def test_rerun_replaces_and_stop_resumes(spark, odd):
     root = tempfile.mkdtemp(prefix="pitchlake-lake-")
 
     def stop(layer, name, rows):
-        if (layer, name) == ("gold", "player_stats"):
+        if (layer, name) == ("silver", "events"):
             raise LakeStopped("stop for the test")
 
     stopped = LakeRun(spark, inputs, root, on_written=stop)
     with pytest.raises(LakeStopped):
         stopped.run(stopped.all_steps())
-    # an interrupted write of the next table: files but no progress marker
+    # the silver wave ends, gold never starts; a write of a gold table cut
+    # short leaves files (even a commit file) but no progress marker
     spark.range(5).write.mode("overwrite").parquet(f"{root}/gold/player_press")
     resumed = LakeRun(spark, inputs, root, resume=True)
     counts = {(r[0], r[1]): r[2] for r in resumed.run(resumed.all_steps()).collect()}
