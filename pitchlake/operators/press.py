@@ -4,10 +4,11 @@ Substring links (an article body containing an alias, a player name
 containing an alias) are non-equi joins. While the alias side is small, it is
 broadcast and each article or player row is tested against every alias in
 one pass over the corpus, lower-casing each body once. Past
-``max_broadcast_aliases`` the link becomes an equi-join on 3-character
-grams: each alias is keyed by its first gram, each text emits its distinct
-grams, and only gram matches are tested with ``contains``. That path shuffles
-instead of broadcasting and is exact.
+``max_broadcast_aliases`` the link becomes an equi-join on grams: each
+alias is keyed by its first three characters (all of it when shorter), each
+text emits its distinct grams of those lengths, and only gram matches are
+tested with ``contains``. That path shuffles instead of broadcasting and is
+exact for any number of aliases.
 """
 
 from __future__ import annotations
@@ -34,29 +35,30 @@ def _contains_pairs(hay: DataFrame, text: str, needles: DataFrame, needle: str,
 
     Returns the columns of both sides. Row multiplicity of ``hay`` is kept.
     """
-    n_needles = needles.count()
-    if n_needles <= max_broadcast:
+    if needles.count() <= max_broadcast:
         return hay.join(F.broadcast(needles), F.col(text).contains(F.col(needle)), "inner")
-    short = needles.filter(F.length(needle) < GRAM)
-    long_ = needles.filter(F.length(needle) >= GRAM)
-    if short.count() > max_broadcast:
-        raise ValueError("too many aliases shorter than three characters to broadcast")
     # Row ids are fixed in a reliable checkpoint before both uses: recomputing
     # a lost shuffle output may reorder rows and so renumber them.
     shared_dir(hay.sparkSession)
     keyed = hay.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    grams = keyed.select(
-        "_row",
-        F.explode(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - GRAM + 1, F.lit(0))),
-            lambda i: F.substring(F.col(text), i, GRAM)))).alias("_gram"),
-    ).filter(F.length("_gram") == GRAM)
-    candidates = grams.join(long_.withColumn("_gram", F.substring(needle, 1, GRAM)), "_gram")
-    long_pairs = (candidates.drop("_gram").join(keyed, "_row")
-                  .filter(F.col(text).contains(F.col(needle))).drop("_row"))
-    short_pairs = hay.join(F.broadcast(short), F.col(text).contains(F.col(needle)), "inner")
-    cols = hay.columns + needles.columns
-    return long_pairs.select(*cols).unionByName(short_pairs.select(*cols))
+    # each needle is keyed by its first min(length, GRAM) characters; texts
+    # emit their distinct grams of every key length in use
+    key_len = F.least(F.length(needle), F.lit(GRAM))
+    lengths = sorted(r[0] for r in needles.select(key_len).distinct().collect()
+                     if r[0] is not None)
+    grams = None
+    for n in lengths:
+        part = keyed.select("_row", F.explode(F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
+            lambda i: F.substring(F.col(text), i, n)))).alias("_gram")).filter(
+            F.length("_gram") == n)
+        grams = part if grams is None else grams.unionByName(part)
+    if grams is None:
+        return hay.join(needles, F.lit(False), "inner")
+    keys = needles.withColumn("_gram", F.substring(needle, 1, GRAM))
+    pairs = (grams.join(keys, "_gram").drop("_gram").join(keyed, "_row")
+             .filter(F.col(text).contains(F.col(needle))))
+    return pairs.select(*hay.columns, *needles.columns)
 
 
 def _alias_needles(aliases: DataFrame, fold: bool = False) -> DataFrame:

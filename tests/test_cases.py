@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -163,3 +164,16 @@ def test_fixture_rollups_equal_direct_aggregates(spark, odd):
         assert [f.dataType for f in rolled.schema] == [f.dataType for f in direct.schema]
         assert sorted(map(tuple, rolled.collect()), key=str) == \
             sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_gram_join_handles_short_and_empty_needles(spark):
+    from pitchlake.operators.press import _contains_pairs
+    # made-up texts and needles, including repeated rows and needles of every length
+    texts = ["abcde", "xyz", "", "ab", "abcde", None]
+    needles = ["a", "cd", "bcd", "zz", "", "xyz", "abcdef"]
+    hay = spark.createDataFrame([(t,) for t in texts], "t string")
+    ndl = spark.createDataFrame([(n,) for n in needles], "n string")
+    expected = Counter((t, n) for t in texts for n in needles if t is not None and n in t)
+    for bound in (100, 0):
+        got = Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n", bound).collect())
+        assert got == expected
