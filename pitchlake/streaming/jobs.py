@@ -28,7 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchlake.functions.aggregates import mean_parts, round_mean_of_parts
-from pitchlake.operators import cleaning, press, upsert
+from pitchlake.operators import cleaning, press, stats, upsert
 from pitchlake.schemas import ARTICLES, MATCH_DATABASE, MATCH_EVENTS, MATCH_FEED, SILVER_FIXTURES
 from pitchlake.sources.lake import list_children, path_exists, read_table, write_table
 
@@ -153,6 +153,38 @@ def league_season_stats_stream(spark: SparkSession, source: str, leagues: DataFr
     return _replace_each_batch(state, target, finish, checkpoint, processing_time)
 
 
+def league_standings_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None,
+                            processing_time: str | None = None) -> StreamingQuery:
+    """Keep the league tables current as match records arrive; late results included.
+
+    State holds each club's results and goals per season and league; the
+    positions are ranked when the table is written.
+    """
+    from pyspark.sql import Window
+    matches = arriving(spark, source, MATCH_DATABASE, max_files_per_trigger)
+    res = stats.club_results(cleaning.clean_fixtures(matches))
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    state = res.groupBy("season", "league_id", "team_id").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(gf > ga).alias("won"), F.count_if(gf == ga).alias("drawn"),
+        F.count_if(gf < ga).alias("lost"),
+        F.sum(gf).cast("bigint").alias("goals_for"),
+        F.sum(ga).cast("bigint").alias("goals_against"))
+
+    def finish(df: DataFrame) -> DataFrame:
+        table = df.withColumns({
+            "goal_difference": F.col("goals_for") - F.col("goals_against"),
+            "points": F.col("won") * 3 + F.col("drawn"),
+        })
+        order = Window.partitionBy("season", "league_id").orderBy(
+            F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("team_id"))
+        return table.withColumn("position", F.row_number().over(order).cast("int")).select(
+            "season", "league_id", "position", "team_id", "played", "won", "drawn", "lost",
+            "goals_for", "goals_against", "goal_difference", "points")
+    return _replace_each_batch(state, target, finish, checkpoint, processing_time)
+
+
 def word_frequencies_stream(spark: SparkSession, source: str, stop_words: DataFrame,
                             target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,

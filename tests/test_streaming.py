@@ -49,6 +49,8 @@ def test_fixture_streams_equal_batch(spark, odd):
         spark, s, leagues, countries, t, c, 1))
     expected = stats.league_season_stats(batch, leagues, countries)
     assert _rows(read_table(spark, ls)) == _rows(expected)
+    st = _waves(spark, matches, lambda s, t, c: streams.league_standings_stream(spark, s, t, c, 1))
+    assert _rows(read_table(spark, st)) == _rows(stats.league_standings(batch))
 
 
 def test_feed_upsert_stream_newest_wins(spark, odd):
