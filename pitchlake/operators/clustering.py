@@ -199,19 +199,27 @@ def fit_clusters(df: DataFrame, keys: Sequence[str], features: Sequence[str], ra
     hashing ``keys`` into ``partitions`` and sorting within them, so the fit
     does not depend on the input's partitioning. Lloyd rounds then continue
     from MLlib's centres until no row changes cluster, so every row ends
-    nearest its own cluster's mean; an emptied cluster is re-seeded.
+    nearest its own cluster's mean; an emptied cluster is re-seeded. With at
+    most k distinct points each point is a cluster of its own.
     """
     coords = [f"z_{f}" for f in features]
     scaled = standardize(df, features)
     points = (scaled.repartition(partitions, *keys).sortWithinPartitions(*keys)
               .persist())
     try:
-        vec = VectorAssembler(inputCols=coords, outputCol="_features").transform(points)
-        model = KMeans(featuresCol="_features", predictionCol="_p", k=k, seed=seed).fit(vec)
-        start = [list(map(float, c)) for c in model.clusterCenters()]
-        while len(start) < k:
-            start.append(list(start[-1]))
-        result = lloyd(points, coords, start, max_rounds=100, reseed_empty=True)
+        few = points.select(*coords).distinct().limit(k + 1).collect()
+        if not few:
+            return Clustering(points.withColumn("cluster", F.lit(None).cast("int")), coords, [])
+        if len(few) <= k:
+            # at most k distinct points: each is its own cluster, the exact optimum
+            start = [[float(r[c]) for c in coords] for r in sorted(few, key=tuple)]
+        else:
+            vec = VectorAssembler(inputCols=coords, outputCol="_features").transform(points)
+            model = KMeans(featuresCol="_features", predictionCol="_p", k=k, seed=seed).fit(vec)
+            start = [list(map(float, c)) for c in model.clusterCenters()]
+            while len(start) < k:
+                start.append(list(start[-1]))
+        result = lloyd(points, coords, start, max_rounds=100, reseed_empty=len(few) > k)
         means = {r["cluster"]: r["m"] for r in result.labelled.groupBy("cluster")
                  .agg(F.avg(rank_by).alias("m")).collect()}
         order = sorted(means, key=lambda c: (-means[c], c))

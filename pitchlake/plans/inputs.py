@@ -59,3 +59,34 @@ class SourceFolder:
 def names_frame(spark: SparkSession, values, column: str) -> DataFrame:
     """A one-column parameter table (aliases, stop words) from a Python list."""
     return spark.createDataFrame([(v,) for v in values], f"{column} string")
+
+
+def raw_inputs(spark: SparkSession, matches_db: str, feed_json: str, events_dir: str,
+               news_csv: str, aliases: DataFrame, stop_words: DataFrame,
+               num_partitions: int = 8) -> LakeInputs:
+    """Lake inputs from the raw formats.
+
+    ``matches_db`` is a SQLite file with tables Match, Team, League and
+    Country (read in ``num_partitions`` key ranges each, every column kept);
+    ``feed_json`` one
+    JSON array of match records; ``events_dir`` a folder of
+    ``<match_id>.json`` event files; ``news_csv`` the press CSV (or a folder
+    of them).
+    """
+    from pitchlake import schemas
+    from pitchlake.sources import database, files
+
+    def table(name, schema, key):
+        return database.read_sqlite_table(spark, matches_db, name, schema, key, num_partitions,
+                                          all_columns=True)
+
+    return LakeInputs(
+        fixtures=table("Match", schemas.MATCH_DATABASE, "id"),
+        teams=table("Team", schemas.TEAM_DATABASE, "id"),
+        leagues=table("League", schemas.LEAGUE_DATABASE, "id"),
+        countries=table("Country", schemas.COUNTRY_DATABASE, "id"),
+        matches=files.read_feed_json(spark, feed_json),
+        events=files.read_event_files(spark, events_dir),
+        news=spread(files.read_articles_csv(spark, news_csv)),
+        aliases=aliases, stop_words=stop_words,
+    )

@@ -187,3 +187,14 @@ def test_lloyd_round_limit(spark, max_rounds):
     assert [got[i] for i in range(len(pts))] == assign
     for c, e in zip(res.centres, centres):
         assert c == pytest.approx(e)
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3])
+def test_few_points(spark, n):
+    rows = [(f"p{i}", float(i), 0.0) for i in range(n)]
+    df = spark.createDataFrame(rows, "name string, a double, b double")
+    fit = clustering.fit_clusters(df, ["name"], ["a", "b"], "a", k=3)
+    got = fit.labelled.collect()
+    assert len(got) == n
+    if n:
+        assert sorted(r["cluster"] for r in got) == list(range(n)) if n > 1 else [0]

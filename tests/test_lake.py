@@ -50,3 +50,57 @@ def test_rerun_replaces_and_stop_resumes(spark, odd):
     counts = {(r[0], r[1]): r[2] for r in resumed.run(resumed.all_steps()).collect()}
     assert counts == first
     assert _tables(spark, root, ALL) == _tables(spark, clean_root, ALL)
+
+
+def test_lake_from_raw_formats(spark):
+    import json
+    import os
+    import sqlite3
+
+    from pitchlake.plans.inputs import names_frame, raw_inputs
+
+    # made-up raw sources in the shapes the readers receive
+    raw = tempfile.mkdtemp(prefix="pitchlake-raw-")
+    db = os.path.join(raw, "database.sqlite")
+    with sqlite3.connect(db) as con:
+        con.execute('CREATE TABLE "Match" (id INTEGER, country_id INTEGER, league_id INTEGER, '
+                    'season TEXT, stage INTEGER, date TEXT, match_api_id INTEGER, '
+                    'home_team_api_id INTEGER, away_team_api_id INTEGER, home_team_goal INTEGER, '
+                    'away_team_goal INTEGER, b365h REAL, b365d REAL, b365a REAL, goal TEXT, '
+                    'extra TEXT)')
+        con.executemany('INSERT INTO "Match" VALUES (?,?,?,?,?,?,?,?,?,?,?,?,?,?,?,?)', [
+            (1, 1, 10, "2010/2011", 1, "2010-08-28 00:00:00", 101, 7, 8, 2, 0, 1.5, 3.0, 5.0,
+             None, "x"),
+            (2, 1, 10, "2010/2011", 2, "", 102, 8, 7, 1, 1, None, None, None, "<goal/>", "y"),
+            (3, 1, 10, "2010/2011", 3, "2011-03-05", 103, 7, 9, 0, 3, None, None, None, None, None),
+        ])
+        con.execute('CREATE TABLE "Team" (id INTEGER, team_api_id INTEGER, team_fifa_api_id '
+                    'INTEGER, team_long_name TEXT, team_short_name TEXT)')
+        con.executemany('INSERT INTO "Team" VALUES (?,?,?,?,?)',
+                        [(1, 7, None, "Reds", "RED"), (2, 8, 80, "Blues", "BLU")])
+        con.execute('CREATE TABLE "League" (id INTEGER, country_id INTEGER, name TEXT)')
+        con.execute('INSERT INTO "League" VALUES (10, 1, "Liga")')
+        con.execute('CREATE TABLE "Country" (id INTEGER, name TEXT)')
+        con.execute('INSERT INTO "Country" VALUES (1, "Spain")')
+    with open(os.path.join(raw, "matches.json"), "w") as out:
+        json.dump([{"match_id": 5, "home_score": 1, "away_score": 0,
+                    "home_team": {"home_team_name": "Reds"}, "last_updated": "2021"}], out)
+    os.makedirs(os.path.join(raw, "events"))
+    with open(os.path.join(raw, "events", "5.json"), "w") as out:
+        json.dump([{"id": "a", "index": 1, "type": {"name": "Pass"}, "team": {"name": "Reds"},
+                    "player": {"name": "Ana Alba"}, "duration": 1.5},
+                   {"id": "b", "index": 2, "type": {"name": "Shot"}, "team": {"name": "Reds"}}],
+                  out)
+    with open(os.path.join(raw, "news.csv"), "w", newline="") as out:
+        out.write('title,content,author,source,publish_time\n'
+                  '"Derby","Real\nMadrid: Alba scored",,"touchline","2021-01-01 10:00:00"\n')
+    inputs = raw_inputs(spark, db, os.path.join(raw, "matches.json"), os.path.join(raw, "events"),
+                        os.path.join(raw, "news.csv"), names_frame(spark, ["Alba"], "alias"),
+                        names_frame(spark, ["said"], "word"), num_partitions=2)
+    counts = {(r[0], r[1]): r[2] for r in run_lake(spark, inputs, raw + "/lake").collect()}
+    assert counts[("bronze", "fixtures")] == 3 and counts[("silver", "fixtures")] == 2
+    assert counts[("silver", "events")] == 2 and counts[("gold", "player_stats")] == 1
+    assert counts[("gold", "player_press")] == 1 and counts[("silver", "news")] == 1
+    bronze = read_table(spark, raw + "/lake/bronze/fixtures")
+    assert bronze.columns[-1] == "extra"
+    assert sorted(r["extra"] for r in bronze.collect() if r["extra"]) == ["x", "y"]

@@ -42,3 +42,10 @@ def test_word_counts_aggregate_before_shuffle(spark, sf001):
     plan = plan_text(press.word_frequencies(cleaning.topic_news(src.table("articles")),
                                             src.table("stop_words")))
     assert "partial_count" in plan
+
+
+def test_command_line_job(spark, sf001, capsys):
+    from pitchlake.__main__ import main
+    main(["job", "goals_trend", "--tables", sf001, "--show", "3"])
+    out = capsys.readouterr().out
+    assert "goals_per_match" in out and "only showing top 3 rows" in out

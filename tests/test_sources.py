@@ -36,6 +36,24 @@ def test_jdbc_key_ranges(spark, parts):
     assert _counter(got) == Counter(TEAM_ROWS)
 
 
+def test_readers_keep_other_columns(spark):
+    folder = tempfile.mkdtemp(prefix="pitchlake-db-")
+    rows = [(1, "Reds", 2.5), (2, None, None)]
+    path = os.path.join(folder, "db.sqlite")
+    with sqlite3.connect(path) as con:
+        con.execute('CREATE TABLE "Country" (id INTEGER, name TEXT, rating REAL)')
+        con.executemany('INSERT INTO "Country" VALUES (?, ?, ?)', rows)
+    got = database.read_sqlite_table(spark, path, "Country", COUNTRY_DATABASE, "id", 2,
+                                     all_columns=True)
+    assert got.columns == ["id", "name", "rating"]
+    assert _counter(got) == Counter(rows)
+    url = f"jdbc:derby:{folder}/derby;create=true"
+    spark.createDataFrame(rows, "id long, name string, rating double").write.jdbc(url, "c")
+    got = database.read_jdbc_table(spark, url, "c", COUNTRY_DATABASE, "id", 2, all_columns=True)
+    assert got.columns == ["id", "name", "rating"]
+    assert _counter(got) == Counter(rows)
+
+
 @pytest.mark.parametrize("parts", [1, 2, 5, 40])
 def test_sqlite_key_ranges(spark, parts):
     path = os.path.join(tempfile.mkdtemp(prefix="pitchlake-sqlite-"), "db.sqlite")
