@@ -22,6 +22,13 @@ TEAM_ROWS = [
 ]
 
 
+def _derby_url(spark, folder: str, name: str) -> str:
+    """An embedded Derby database in ``folder``, its log kept beside it."""
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file",
+                                                         f"{folder}/derby.log")
+    return f"jdbc:derby:{folder}/{name};create=true"
+
+
 def _counter(df):
     return Counter(tuple(r) for r in df.collect())
 
@@ -29,7 +36,7 @@ def _counter(df):
 @pytest.mark.parametrize("parts", [1, 3, 7])
 def test_jdbc_key_ranges(spark, parts):
     folder = tempfile.mkdtemp(prefix="pitchlake-derby-")
-    url = f"jdbc:derby:{folder}/db;create=true"
+    url = _derby_url(spark, folder, "db")
     spark.createDataFrame(TEAM_ROWS, COUNTRY_DATABASE).write.jdbc(url, "countries")
     got = database.read_jdbc_table(spark, url, "countries", COUNTRY_DATABASE, "id", parts)
     assert got.schema == COUNTRY_DATABASE
@@ -47,7 +54,7 @@ def test_readers_keep_other_columns(spark):
                                      all_columns=True)
     assert got.columns == ["id", "name", "rating"]
     assert _counter(got) == Counter(rows)
-    url = f"jdbc:derby:{folder}/derby;create=true"
+    url = _derby_url(spark, folder, "derby")
     spark.createDataFrame(rows, "id long, name string, rating double").write.jdbc(url, "c")
     got = database.read_jdbc_table(spark, url, "c", COUNTRY_DATABASE, "id", 2, all_columns=True)
     assert got.columns == ["id", "name", "rating"]
