@@ -19,13 +19,36 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+class NotATable(ValueError):
+    """Raised instead of replacing a folder that holds more than a table's files."""
+
+
+def _table_entry(name: str) -> bool:
+    return name.startswith(("part-", "_", ".")) or "=" in name
+
+
+def check_replaceable(df_or_spark, path: str) -> None:
+    """Refuse to replace ``path`` unless it is absent or holds only a table's files.
+
+    A table folder holds part files, ``_``/``.``-prefixed files (commit
+    markers, checksums) and ``key=value`` partition folders. Anything else
+    means the path names some other folder, which an overwrite would delete.
+    """
+    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+    stray = [n for n in list_children(spark, path) if not _table_entry(n)]
+    if stray:
+        raise NotATable(f"{path} holds files that are not part of a table: {stray[:5]}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the Parquet table at ``path`` with ``df`` and return the rows written.
 
     Partitioned tables get a rebalance on the partition columns: adaptive
     execution then splits a crowded partition over several tasks and packs
     small ones together, instead of every task writing a file per partition.
+    A folder that is not a table is never replaced (``NotATable``).
     """
+    check_replaceable(df, path)
     obs = Observation()
     out = df
     if partition_by:

@@ -145,3 +145,13 @@ def test_partitioned_overwrite_and_year_pruning(spark):
     one_year = back.filter(F.col("year") == 2011)
     assert "PartitionFilters: [isnotnull(year" in plan_text(one_year)
     assert {r["year"] for r in one_year.collect()} == {2011}
+
+
+def test_write_refuses_to_replace_other_folders(spark):
+    from pitchlake.sources.lake import NotATable
+    folder = tempfile.mkdtemp(prefix="pitchlake-lake-")
+    with open(os.path.join(folder, "notes.txt"), "w") as out:
+        out.write("keep me")
+    with pytest.raises(NotATable):
+        write_table(spark.range(3), folder)
+    assert open(os.path.join(folder, "notes.txt")).read() == "keep me"
