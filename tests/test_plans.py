@@ -49,3 +49,16 @@ def test_command_line_job(spark, sf001, capsys):
     main(["job", "goals_trend", "--tables", sf001, "--show", "3"])
     out = capsys.readouterr().out
     assert "goals_per_match" in out and "only showing top 3 rows" in out
+
+
+def test_year_filter_prunes_fixture_partitions(spark, sf001):
+    from pyspark.sql import functions as F
+    table = jobs.clean_fixtures_job(spark, sf001)
+    one_year = table.filter(F.col("year") == 2015)
+    plan = plan_text(one_year)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    whole = table.count()
+    per_year = table.groupBy("year").count().collect()
+    assert sum(r["count"] for r in per_year) == whole
+    assert one_year.count() == next(r["count"] for r in per_year if r["year"] == 2015)
+    assert {r["year"] for r in one_year.select("year").distinct().collect()} == {2015}
