@@ -124,3 +124,22 @@ def test_stop_words_table_from_list(spark, sf001):
     a = {tuple(r) for r in press.word_frequencies(topic, stops).collect()}
     b = {tuple(r) for r in press.word_frequencies(topic, src.table("stop_words")).collect()}
     assert a == b
+
+
+SHORT = st.text(alphabet=st.sampled_from(list("abcé ")), max_size=6)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("abcé ")),
+                                             max_size=12)), min_size=1, max_size=12),
+       st.lists(SHORT, min_size=1, max_size=8, unique=True))
+def test_substring_links_match_brute_force(spark, texts, needles):
+    from collections import Counter
+
+    from pitchlake.operators.press import _contains_pairs
+    hay = spark.createDataFrame([(t,) for t in texts], "t string")
+    ndl = spark.createDataFrame([(n,) for n in needles], "n string")
+    expected = Counter((t, n) for t in texts for n in needles if t is not None and n in t)
+    for bound in (1_000, 0):  # broadcast, then the gram equi-join
+        got = Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n", bound).collect())
+        assert got == expected
