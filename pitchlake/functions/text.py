@@ -46,6 +46,36 @@ def contains_any(c: Column, needles: Iterable[str]) -> Column:
     return c.rlike(literal_alternation(terms))
 
 
+def _plain(keyword: str) -> bool:
+    """Words separated by single spaces, nothing else that cleaning would change."""
+    return keyword == keyword.strip(" ") and "  " not in keyword and not any(
+        ch in keyword for ch in "\t\n\x0b\x0c\r")
+
+
+def contains_any_collapsed(raw: Column, keywords: Iterable[str]) -> Column:
+    """Whether ``collapse_whitespace(raw)`` contains one of ``keywords``, tested on ``raw``.
+
+    A keyword of words joined by single spaces occurs in the collapsed text
+    exactly when the raw text holds the same words joined by any whitespace
+    run, so the raw text is searched once with each space widened to a
+    whitespace-run class, and text that matches nothing never pays for the
+    collapsing regex. Keywords with other spacing are tested on the
+    collapsed text.
+    """
+    terms = list(dict.fromkeys(keywords))
+    plain = [k for k in terms if _plain(k)]
+    other = [k for k in terms if not _plain(k)]
+    cond = None
+    if plain:
+        pattern = "|".join(WHITESPACE_RUN.join(literal_alternation([part]) for part in
+                                               k.split(" ")) for k in plain)
+        cond = raw.rlike(pattern)
+    if other:
+        rest = contains_any(collapse_whitespace(raw), other)
+        cond = rest if cond is None else cond | rest
+    return F.lit(False) if cond is None else cond
+
+
 def word_tokens(c: Column) -> Column:
     """Array of press words: lower-case, keep ASCII letters and whitespace, split.
 

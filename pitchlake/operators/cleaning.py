@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.matches import match_outcome, parse_match_date
-from pitchlake.functions.text import collapse_whitespace, contains_any, trim_spaces
+from pitchlake.functions.text import collapse_whitespace, contains_any_collapsed, trim_spaces
 from pitchlake.schemas import FIXTURE_COLUMNS
 
 # Lower-case club and league keywords that put an article on topic.
@@ -116,14 +116,24 @@ def clean_news(articles: DataFrame) -> DataFrame:
     )
 
 
-def on_topic(content, keywords: Iterable[str] = TOPIC_KEYWORDS):
-    """Lower-cased body contains one of the keywords (plain substring test)."""
-    return contains_any(F.lower(content), [k.lower() for k in keywords])
+def on_topic(raw_content, keywords: Iterable[str] = TOPIC_KEYWORDS):
+    """The cleaned, lower-cased body contains one of the keywords (plain substring test).
+
+    Tested on the raw body: a keyword split by a line break or several
+    spaces matches, as it does once cleaning has left one space.
+    """
+    return contains_any_collapsed(F.lower(raw_content), [k.lower() for k in keywords])
 
 
 def topic_news(articles: DataFrame, keywords: Iterable[str] = TOPIC_KEYWORDS) -> DataFrame:
-    """Silver news: cleaned articles whose body mentions one of the keywords."""
-    return clean_news(articles).filter(on_topic(F.col("content"), keywords))
+    """Silver news: cleaned articles whose body mentions one of the keywords.
+
+    The keyword test runs on the raw body before cleaning, so off-topic
+    articles are dropped without collapsing their whitespace.
+    """
+    kept = articles.filter(F.col("title").isNotNull() & F.col("content").isNotNull()
+                           & on_topic(F.col("content"), keywords))
+    return clean_news(kept)
 
 
 def silver_rejects(fixtures: DataFrame, events: DataFrame, articles: DataFrame,
@@ -138,7 +148,7 @@ def silver_rejects(fixtures: DataFrame, events: DataFrame, articles: DataFrame,
     ev_reason = F.when(F.col("type").isNull() | F.col("type.name").isNull(), "missing_type")
     nw_reason = (
         F.when(F.col("title").isNull() | F.col("content").isNull(), "missing_text")
-        .when(~on_topic(collapse_whitespace(F.col("content")), keywords), "off_topic")
+        .when(~on_topic(F.col("content"), keywords), "off_topic")
     )
     parts = [
         fixtures.select(F.lit("fixtures").alias("source"), fx_reason.alias("reason")),

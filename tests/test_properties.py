@@ -143,3 +143,20 @@ def test_substring_links_match_brute_force(spark, texts, needles):
     for bound in (1_000, 0):  # broadcast, then the gram equi-join
         got = Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n", bound).collect())
         assert got == expected
+
+
+KEYWORD = st.text(alphabet=st.sampled_from(list("ab \t")), min_size=0, max_size=5)
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=st.sampled_from(list("aAb \t\n\r\x0b.")), max_size=25),
+                min_size=1, max_size=15),
+       st.lists(KEYWORD, min_size=1, max_size=4))
+def test_topic_test_on_raw_text_equals_test_on_cleaned_text(spark, texts, keywords):
+    from pitchlake.functions.text import contains_any_collapsed
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", contains_any_collapsed(F.lower("t"), keywords).alias("k")).collect()
+    ws = re.compile(r"[ \t\n\x0b\x0c\r]+")
+    for r in got:
+        cleaned = ws.sub(" ", texts[r["i"]].lower()).strip(" ")
+        assert r["k"] == any(k in cleaned for k in keywords), (texts[r["i"]], keywords)
