@@ -26,26 +26,36 @@ ALL = ([("bronze", n) for n in BRONZE] + [("silver", n) for n in SILVER] +
        [("gold", n) for n in GOLD + MODEL])
 
 
-def test_rerun_replaces_and_stop_resumes(spark, odd):
+@pytest.fixture(scope="module")
+def uninterrupted(spark, odd):
     inputs = SourceFolder(spark, odd).inputs()
-    clean_root = tempfile.mkdtemp(prefix="pitchlake-lake-")
-    first = {(r[0], r[1]): r[2] for r in run_lake(spark, inputs, clean_root).collect()}
+    root = tempfile.mkdtemp(prefix="pitchlake-lake-")
+    first = {(r[0], r[1]): r[2] for r in run_lake(spark, inputs, root).collect()}
     assert sorted(first) == sorted(ALL)
-    again = {(r[0], r[1]): r[2] for r in run_lake(spark, inputs, clean_root).collect()}
+    again = {(r[0], r[1]): r[2] for r in run_lake(spark, inputs, root).collect()}
     assert again == first
+    return inputs, root, first
+
 
+@pytest.mark.parametrize("stop_at", [("bronze", "events"), ("silver", "events"),
+                                     ("gold", "news_articles"), ("gold", "player_press")])
+def test_stop_and_resume(spark, uninterrupted, stop_at):
+    inputs, clean_root, first = uninterrupted
     root = tempfile.mkdtemp(prefix="pitchlake-lake-")
 
     def stop(layer, name, rows):
-        if (layer, name) == ("silver", "events"):
+        if (layer, name) == stop_at:
             raise LakeStopped("stop for the test")
 
     stopped = LakeRun(spark, inputs, root, on_written=stop)
     with pytest.raises(LakeStopped):
         stopped.run(stopped.all_steps())
-    # the silver wave ends, gold never starts; a write of a gold table cut
-    # short leaves files (even a commit file) but no progress marker
-    spark.range(5).write.mode("overwrite").parquet(f"{root}/gold/player_press")
+    # a write cut short: files, even a commit file, but no progress marker
+    unfinished = [st for wave in stopped.all_steps() for st in wave
+                  if stopped.finished_rows(st) is None]
+    if unfinished:
+        spark.range(5).write.mode("overwrite").parquet(
+            f"{root}/{unfinished[0].layer}/{unfinished[0].name}")
     resumed = LakeRun(spark, inputs, root, resume=True)
     counts = {(r[0], r[1]): r[2] for r in resumed.run(resumed.all_steps()).collect()}
     assert counts == first
