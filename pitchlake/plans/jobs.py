@@ -10,6 +10,8 @@ written once, which also cuts their lineage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from pitchlake.schemas import SILVER_FIXTURES
 from pitchlake.session import run_root
 from pitchlake.sources.lake import read_table, table_path, write_table
 
+log = logging.getLogger(__name__)
+
 
 class Job:
     """A source folder, plus a run folder for the tables this job writes."""
@@ -318,18 +322,31 @@ def _player_fit(j: Job) -> clustering.Clustering:
     return clustering.player_clustering(j.stage(j.player_stats(), "player_stats"))
 
 
+def _report_silhouette(fit: clustering.Clustering, what: str) -> None:
+    row = clustering.silhouette(fit.labelled, fit.coords).first()
+    log.info("%s silhouette %s over %s clusters", what, row["silhouette"], row["clusters"])
+
+
 def team_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clubs in three k-means performance clusters (0 scores most), written to gold."""
+    """Clubs in three k-means performance clusters (0 scores most), written to gold.
+
+    The model's silhouette is logged.
+    """
     j = Job(spark, tables_dir, "team_clusters")
     fit = _team_fit(j)
+    _report_silhouette(fit, "team clusters")
     return j.publish(fit.labelled.select(*clustering.TEAM_CLUSTER_COLUMNS), "gold",
                      "team_clusters")
 
 
 def player_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Players in three k-means activity clusters (0 most active), written to gold."""
+    """Players in three k-means activity clusters (0 most active), written to gold.
+
+    The model's silhouette is logged.
+    """
     j = Job(spark, tables_dir, "player_clusters")
     fit = _player_fit(j)
+    _report_silhouette(fit, "player clusters")
     return j.publish(fit.labelled.select(*clustering.PLAYER_CLUSTER_COLUMNS), "gold",
                      "player_clusters")
 
