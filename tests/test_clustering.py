@@ -198,3 +198,16 @@ def test_few_points(spark, n):
     assert len(got) == n
     if n:
         assert sorted(r["cluster"] for r in got) == list(range(n)) if n > 1 else [0]
+
+
+def test_silhouette_job_matches_returned_labels(spark, sf001):
+    labels = {r["team_id"]: r["cluster"] for r in jobs.team_clusters_job(spark, sf001).collect()}
+    z = jobs.team_feature_scaling_job(spark, sf001).collect()
+    coords = ["z_avg_scored", "z_avg_conceded", "z_home_matches"]
+    pts = [tuple(r[c] for c in coords) for r in z]
+    expected = brute_silhouette(pts, [labels[r["team_id"]] for r in z])
+    got = jobs.team_silhouette_job(spark, sf001).first()
+    assert got["clusters"] == len(set(labels.values()))
+    assert got["silhouette"] == pytest.approx(expected, abs=1e-9)
+    centres = {r["cluster"]: r for r in jobs.team_cluster_centres_job(spark, sf001).collect()}
+    assert sum(r["teams"] for r in centres.values()) == len(labels)
