@@ -16,6 +16,7 @@ from pitchlake.plans.lake import run_lake
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the lake or one job."""
     parser = argparse.ArgumentParser(prog="pitchlake")
     sub = parser.add_subparsers(dest="command", required=True)
     lake = sub.add_parser("lake", help="build all 21 lake tables")

@@ -78,6 +78,7 @@ def assign_nearest(df: DataFrame, coords: Sequence[str],
 
 @dataclass
 class LloydResult:
+    """Outcome of Lloyd rounds: labelled rows, final centres, rounds run."""
     labelled: DataFrame          # input rows plus ``cluster``
     centres: list[list[float]]   # final centre coordinates by cluster index
     rounds: int
@@ -186,6 +187,7 @@ def silhouette(df: DataFrame, coords: Sequence[str], cluster: str = "cluster") -
 
 @dataclass
 class Clustering:
+    """A fitted clustering: labelled rows with z-coordinates, coordinate names, centres."""
     labelled: DataFrame          # input rows, z-coordinates and ``cluster``
     coords: list[str]
     centres: list[list[float]]   # in standardized space, by cluster number
@@ -252,6 +254,7 @@ PLAYER_CLUSTER_COLUMNS = ["player", "team", "cluster", "actions", "avg_duration"
 
 
 def team_clustering(team_stats: DataFrame, k: int = 3, seed: int = 42) -> Clustering:
+    """Clubs clustered on standardized scoring, conceding and home matches."""
     return fit_clusters(team_stats, ["team_id"], TEAM_FEATURES, "avg_scored", k, seed)
 
 
@@ -261,15 +264,18 @@ def clusterable_players(player_stats: DataFrame) -> DataFrame:
 
 
 def player_clustering(player_stats: DataFrame, k: int = 3, seed: int = 42) -> Clustering:
+    """Players with a mean duration clustered on standardized actions and duration."""
     return fit_clusters(clusterable_players(player_stats), ["player", "team"], PLAYER_FEATURES,
                         "actions", k, seed)
 
 
 def team_clusters(team_stats: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+    """The gold team_clusters rows: club, cluster and its raw features."""
     return team_clustering(team_stats, k, seed).labelled.select(*TEAM_CLUSTER_COLUMNS)
 
 
 def player_clusters(player_stats: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+    """The gold player_clusters rows: player, team, cluster and raw features."""
     return player_clustering(player_stats, k, seed).labelled.select(*PLAYER_CLUSTER_COLUMNS)
 
 

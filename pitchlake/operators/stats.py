@@ -274,11 +274,13 @@ def league_standings(fixtures: DataFrame) -> DataFrame:
 # supplied as CTEs by the callers from the cleaning SQL.
 
 def duck_int_mean(c: str) -> str:
+    """DuckDB text of the exact half-up rounded mean of an integer column."""
     return (f"CASE WHEN count({c}) = 0 THEN NULL ELSE "
             f"((200 * sum({c})::HUGEINT + count({c})) // (2 * count({c})))::DOUBLE / 100 END")
 
 
 def duck_double_mean(c: str) -> str:
+    """DuckDB text of the exact half-up rounded mean of a six-decimal double column."""
     units = f"sum(CAST(CAST({c} AS DECIMAL(38,9)) * 1000000000 AS HUGEINT))"
     n = f"(count({c})::HUGEINT * 1000000000)"
     return (f"CASE WHEN count({c}) = 0 THEN NULL ELSE "

@@ -19,6 +19,7 @@ from pitchlake.sources.lake import spread
 
 @dataclass
 class LakeInputs:
+    """The raw sources and parameters of one lake run."""
     fixtures: DataFrame      # database Match table
     teams: DataFrame         # database Team table
     leagues: DataFrame       # database League table

@@ -62,6 +62,7 @@ class LakeStopped(RuntimeError):
 
 @dataclass
 class Step:
+    """One table of a run: its layer, name, builder and partition columns."""
     layer: str
     name: str
     build: Callable[[], DataFrame]

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(root: str, layer: str, name: str) -> str:
+    """Folder of table ``name`` in ``layer`` under the lake ``root``."""
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
@@ -76,6 +77,7 @@ def _hadoop(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the lake's file system."""
     fs, p = _hadoop(spark, path)
     return bool(fs.exists(p))
 
@@ -91,6 +93,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """Text of a marker file, or None when it does not exist."""
     fs, p = _hadoop(spark, path)
     if not fs.exists(p):
         return None
