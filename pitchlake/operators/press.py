@@ -137,9 +137,10 @@ def word_frequencies(news: DataFrame, stop_words: DataFrame,
                      min_length: int = MIN_WORD_LENGTH) -> DataFrame:
     """Occurrences of each press word, stop words and short tokens dropped.
 
-    Counting comes first (partial aggregation inside each task keeps a
-    common word to one row per task), so the stop-word anti-join touches
-    only distinct words.
+    Partial aggregation inside each task keeps a common word to one row per
+    task before the shuffle. Spark places the stop-word anti-join below the
+    count; with the small stop-word list broadcast, it is a hash lookup per
+    token in the scan stage.
     """
     counts = press_words(news, min_length).groupBy("word").agg(
         F.count(F.lit(1)).alias("frequency"))
