@@ -346,3 +346,36 @@ ASSIGNED_SILHOUETTE_SQL = with_views(
     ASSIGNED_SILHOUETTE_SQL_BODY, *_ASSIGN_VIEWS,
     ("assign_nearest_centre", ASSIGN_NEAREST_CENTRE_SQL_BODY), ("p", _SILHOUETTE_POINTS_SQL),
     ("d", _SILHOUETTE_MEANS_SQL), ("s", _SILHOUETTE_AB_SQL))
+
+
+def _lloyd_sql(rounds: int = 20) -> str:
+    """DuckDB text of Lloyd rounds from the given centres, unrolled.
+
+    Once an assignment repeats, every later round repeats it too, so the
+    state after ``rounds`` rounds equals the state where the rounds stop.
+    """
+    dims = ("z_avg_scored", "z_avg_conceded", "z_home_matches")
+    k = len(GIVEN_TEAM_CENTRES)
+    start = ", ".join(f"{v} AS c{i}_{d}" for i, c in enumerate(GIVEN_TEAM_CENTRES)
+                      for d, v in zip(dims, c))
+    views = [("r0", f"SELECT {start}")]
+    for r in range(1, rounds + 1):
+        dist = [" + ".join(f"(p.{d} - c.c{i}_{d})^2" for d in dims) for i in range(k)]
+        assign = (f"CASE WHEN {dist[0]} <= {dist[1]} AND {dist[0]} <= {dist[2]} THEN 0 "
+                  f"WHEN {dist[1]} <= {dist[2]} THEN 1 ELSE 2 END")
+        views.append((f"a{r}", f"SELECT p.team_id, {', '.join('p.' + d for d in dims)}, "
+                               f"{assign} AS cluster FROM team_feature_scaling p, r{r - 1} c"))
+        means = ", ".join(
+            f"coalesce((SELECT avg({d}) FROM a{r} WHERE cluster = {i}), "
+            f"(SELECT c{i}_{d} FROM r{r - 1})) AS c{i}_{d}"
+            for i in range(k) for d in dims)
+        views.append((f"r{r}", f"SELECT {means}"))
+    body = (f"SELECT a.team_id, a.cluster, "
+            + ", ".join(f"CASE a.cluster " + " ".join(
+                f"WHEN {i} THEN c.c{i}_{d}" for i in range(k)) + f" END AS c_{d[2:]}"
+                for d in dims)
+            + f" FROM a{rounds} a, r{rounds} c")
+    return with_views(body, *_ASSIGN_VIEWS, *views)
+
+
+TEAM_KMEANS_FROM_START_SQL = _lloyd_sql()

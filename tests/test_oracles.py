@@ -41,6 +41,7 @@ CASES = [
     (jobs.player_feature_scaling_job, clustering.PLAYER_FEATURE_SCALING_SQL),
     (jobs.assign_nearest_centre_job, clustering.ASSIGN_NEAREST_CENTRE_SQL),
     (jobs.assigned_silhouette_job, clustering.ASSIGNED_SILHOUETTE_SQL),
+    (jobs.team_kmeans_from_start_job, clustering.TEAM_KMEANS_FROM_START_SQL),
     (jobs.match_feed_upsert_job, upsert.MATCH_FEED_UPSERT_SQL),
 ]
 
