@@ -76,3 +76,21 @@ def test_press_streams_equal_batch(spark, odd):
         spark, s, stops, t, c, 1))
     expected = press.word_frequencies(press.news_articles(topic), stops)
     assert _rows(read_table(spark, wf)) == _rows(expected)
+
+
+def test_replayed_batch_rebuilds_its_version(spark, odd):
+    feed = SourceFolder(spark, odd).table("match_feed")
+    first, second = feed.randomSplit([1.0, 1.0], seed=5)
+    root = tempfile.mkdtemp(prefix="pitchlake-stream-")
+    landing, target, ck = f"{root}/landing", f"{root}/target", f"{root}/ck"
+    first.write.parquet(landing)
+    streams.feed_upsert_stream(spark, landing, target, ck)
+    done = streams._versions(spark, target)
+    # an attempt of the next batch wrote its version, then stopped before the
+    # stream recorded the batch as done: the version holds rows of no merge
+    stale = upsert.merge_deliveries(None, feed.limit(1)).withColumn("home_team", F.lit("stale"))
+    stale.write.parquet(streams._version_path(target, done[-1] + 1))
+    second.write.mode("append").parquet(landing)
+    streams.feed_upsert_stream(spark, landing, target, ck)
+    got = streams.current_matches(spark, target).select(*upsert.CURRENT_COLUMNS)
+    assert _rows(got) == _rows(upsert.merge_deliveries(None, feed))
