@@ -111,6 +111,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    fs, p = _hadoop(spark, path)
+    fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names directly under ``path``; empty when it does not exist."""
     fs, p = _hadoop(spark, path)

@@ -7,9 +7,10 @@ again at any time without losing or doubling rows:
 * silver tables (events, fixtures) are appended through Spark's file sink,
   which commits each micro-batch exactly once;
 * gold statistics keep exact sums and counts in the streaming state and
-  round means only when the table is written; each micro-batch replaces
-  the gold table with the complete current result, so replaying a batch
-  after a failure writes the same table again;
+  round means only when the table is written; each micro-batch writes the
+  complete current result as a new table version, so replaying a batch
+  after a failure writes the same version again and readers never see a
+  half-written table (``latest_version``);
 * the current matches table and the mention counts are merged per
   micro-batch into a new version named after the batch, built from the
   latest earlier version, so a replayed batch rebuilds the same version.
@@ -30,7 +31,9 @@ from pyspark.sql.types import StructType
 from pitchlake.functions.aggregates import mean_parts, round_mean_of_parts
 from pitchlake.operators import cleaning, press, stats, upsert
 from pitchlake.schemas import ARTICLES, MATCH_DATABASE, MATCH_EVENTS, MATCH_FEED, SILVER_FIXTURES
-from pitchlake.sources.lake import list_children, path_exists, read_table, write_table
+from pitchlake.sources.lake import (
+    list_children, path_exists, read_table, remove_path, write_table,
+)
 
 
 def arriving(spark: SparkSession, folder: str, schema: StructType,
@@ -54,9 +57,20 @@ def _start(writer: DataStreamWriter, checkpoint: str, processing_time: str | Non
 
 def _replace_each_batch(result: DataFrame, target: str, finish: Callable[[DataFrame], DataFrame],
                         checkpoint: str, processing_time: str | None) -> StreamingQuery:
-    """Keep ``target`` equal to ``finish`` of the complete aggregate after every batch."""
+    """Publish ``finish`` of the complete aggregate as a new version after every batch.
+
+    Readers take the latest committed version (``latest_version``), so they
+    never see a half-written table; a replayed batch rewrites its own
+    version. Versions this run wrote are removed once two newer ones exist.
+    """
+    written: list[int] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(finish(batch), target)
+        write_table(finish(batch), _version_path(target, batch_id))
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            remove_path(batch.sparkSession, _version_path(target, written.pop(0)))
     return _start(result.writeStream.outputMode("complete").foreachBatch(publish),
                   checkpoint, processing_time)
 

@@ -33,9 +33,9 @@ def test_event_streams_equal_batch(spark, odd):
     batch = cleaning.flatten_events(events)
     assert _rows(read_table(spark, flat).select(*batch.columns)) == _rows(batch)
     et = _waves(spark, events, lambda s, t, c: streams.event_type_stats_stream(spark, s, t, c, 1))
-    assert _rows(read_table(spark, et)) == _rows(stats.event_type_stats(batch))
+    assert _rows(streams.latest_version(spark, et)) == _rows(stats.event_type_stats(batch))
     ps = _waves(spark, events, lambda s, t, c: streams.player_stats_stream(spark, s, t, c, 1))
-    assert _rows(read_table(spark, ps)) == _rows(stats.player_stats(batch))
+    assert _rows(streams.latest_version(spark, ps)) == _rows(stats.player_stats(batch))
 
 
 def test_fixture_streams_equal_batch(spark, odd):
@@ -48,9 +48,9 @@ def test_fixture_streams_equal_batch(spark, odd):
     ls = _waves(spark, matches, lambda s, t, c: streams.league_season_stats_stream(
         spark, s, leagues, countries, t, c, 1))
     expected = stats.league_season_stats(batch, leagues, countries)
-    assert _rows(read_table(spark, ls)) == _rows(expected)
+    assert _rows(streams.latest_version(spark, ls)) == _rows(expected)
     st = _waves(spark, matches, lambda s, t, c: streams.league_standings_stream(spark, s, t, c, 1))
-    assert _rows(read_table(spark, st)) == _rows(stats.league_standings(batch))
+    assert _rows(streams.latest_version(spark, st)) == _rows(stats.league_standings(batch))
 
 
 def test_feed_upsert_stream_newest_wins(spark, odd):
@@ -75,7 +75,7 @@ def test_press_streams_equal_batch(spark, odd):
     wf = _waves(spark, articles, lambda s, t, c: streams.word_frequencies_stream(
         spark, s, stops, t, c, 1))
     expected = press.word_frequencies(press.news_articles(topic), stops)
-    assert _rows(read_table(spark, wf)) == _rows(expected)
+    assert _rows(streams.latest_version(spark, wf)) == _rows(expected)
 
 
 def test_replayed_batch_rebuilds_its_version(spark, odd):
@@ -94,3 +94,13 @@ def test_replayed_batch_rebuilds_its_version(spark, odd):
     streams.feed_upsert_stream(spark, landing, target, ck)
     got = streams.current_matches(spark, target).select(*upsert.CURRENT_COLUMNS)
     assert _rows(got) == _rows(upsert.merge_deliveries(None, feed))
+
+
+def test_stream_keeps_its_last_two_versions(spark, odd):
+    events = SourceFolder(spark, odd).table("match_events")
+    root = tempfile.mkdtemp(prefix="pitchlake-stream-")
+    events.repartition(5).write.parquet(f"{root}/landing")
+    streams.event_type_stats_stream(spark, f"{root}/landing", f"{root}/target", f"{root}/ck", 1)
+    assert len(streams._versions(spark, f"{root}/target")) == 2
+    got = streams.latest_version(spark, f"{root}/target")
+    assert _rows(got) == _rows(stats.event_type_stats(cleaning.flatten_events(events)))
