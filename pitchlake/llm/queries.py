@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
-    contamination, language, pieces, quality, reputation, secrets, sharding, token_store)
+    contamination, language, ngram_join, pieces, quality, reputation, seating, secrets, sharding,
+    token_store)
 
 #: The hand-kept list of the URL filter.
 URL_RULES = (
@@ -78,3 +79,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in the benchmark's items."""
     return contamination.report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates."""
+    return ngram_join.similar_groups(table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a model of the corpus's words; a seventh is held out of training."""
+    docs = table(spark, folder, "documents")
+    return seating.score_texts(docs.select("doc_id", "text", F.col("lang").alias("context"),
+                                           (_remainder(7) == 2).alias("held_out")))
