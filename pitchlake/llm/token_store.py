@@ -114,21 +114,40 @@ class WaveletMatrix:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins what white space parts.
+    """Encodes texts with a byte-pair tokenizer that never joins what white space parts.
 
-    The library sees each distinct word once; a full stop or comma after a
-    letter or digit is a word of its own for such tokenizers.
+    The library sees each distinct word once. Words of letters alone go to it
+    many at a time, since each ends with a token that closes a word; a full
+    stop or comma after a letter or digit is a word of its own. Ids are kept
+    as bytes (little-endian, 32 bits each).
     """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        self.closes = np.zeros(self.library.get_vocab_size(), bool)
+        self.closes[[i for t, i in self.library.get_vocab().items() if t.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         marked = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalnum() and w[-2:-1].isascii()}
-        stems = list({w[:-1] for w in marked} | (words - marked) | {".", ","})
-        for w, e in zip(stems, self.library.encode_batch_fast(stems, add_special_tokens=False), strict=True):
-            self.known[w] = tuple(e.ids)
+        stems = {w[:-1] for w in marked} | (words - marked) | {".", ","}
+        plain = [w for w in stems if w.isalpha()]
+        others = list(stems.difference(plain))
+        for low in range(0, len(plain), 256):
+            part = plain[low:low + 256]
+            ids = self._ids([" ".join(part)])[0]
+            ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+            if len(ends) != len(part):
+                others += part
+                continue
+            data = ids.tobytes()
+            for w, start, end in zip(part, [0, *ends], ends):
+                self.known[w] = data[4 * start:4 * end]
+        for w, ids in zip(others, self._ids(others), strict=True):
+            self.known[w] = ids.tobytes()
         for w in marked:
             self.known[w] = self.known[w[:-1]] + self.known[w[-1]]
 
@@ -140,14 +159,9 @@ class WordEncoder:
         new = set().union(*split) - self.known.keys()
         if new:
             self._learn(new)
-        get, ids, sizes = self.known.__getitem__, [], []
-        for words in split:
-            before = len(ids)
-            for w in map(get, words):
-                ids += w
-            ids.append(end)
-            sizes.append(len(ids) - before)
-        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+        last = np.array([end], "<u4").tobytes()
+        ids = [b"".join([*map(self.known.__getitem__, words), last]) for words in split]
+        return np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids], np.int64)
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end: int = 1, path: str | None = None) -> str:
