@@ -112,6 +112,9 @@ def _pairs(frequent: int, percent: int):
                 if more.any():
                     yield star(key[more], hub)
                 gram, key, n = gram[~more], key[~more], n[~more]
+                if not len(gram):  # it goes on
+                    held = [gram, key, n]
+                    continue
             yield from cut(gram, key, n, star, names, final=False)
             held, hot, hub = rest(gram, key, n)
             if hot is not None:
