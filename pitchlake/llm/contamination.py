@@ -179,7 +179,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str, block_bytes:
         parts.append(part)
     if blocks == 1:
         return docs.withColumnRenamed(parts[0], column)
-    merge = F.udf(_union, "array<array<int>>")
+    merge = F.udf(_union, "array<array<int>>", useArrow=True)
     each = lambda k: F.flatten(F.array(*(F.col(p)[k] for p in parts)))
     return docs.withColumn(column, F.struct(
         F.col(parts[0])["n_words"].alias("n_words"), merge(each("spans")).alias("spans"),
@@ -195,8 +195,10 @@ def report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
-def cut_words(text: str, spans: list[list[int]]) -> str:
+def cut_words(text: str | None, spans: list[list[int]]) -> str | None:
     """``text`` without the words of ``spans`` and what stands between them."""
+    if text is None or not len(spans):
+        return text
     data = text.encode()
     at = [m.span() for m in _WORD.finditer(data.translate(_FOLD))]
     kept, done = [], 0
@@ -215,8 +217,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, most_share: float = 0.8)
     leaks, new = free_name(docs, "leaks"), free_name(docs, "clean_text")
     found = find_leaks(docs, benchmark, leaks)
     hit = F.aggregate(F.col(leaks)["spans"], F.lit(0), lambda n, s: n + s[1] - s[0])
-    cut = F.udf(cut_words, "string")
+    cut = F.udf(cut_words, "string", useArrow=True)
     return replace_text(
         found.where(hit <= most_share * F.col(leaks)["n_words"])
-        .withColumn(new, F.when(F.size(F.col(leaks)["spans"]) > 0, cut("text", F.col(leaks)["spans"]))
-                    .otherwise(F.col("text"))).drop(leaks), new)
+        .withColumn(new, cut("text", F.col(leaks)["spans"])).drop(leaks), new)

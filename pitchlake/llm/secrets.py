@@ -71,24 +71,27 @@ def random_spans(text: str, known: list[tuple[int, int, int]], count: Callable[[
     return found
 
 
+def scanner(ranks: str, most: float) -> Callable[[str], list[dict]]:
+    """A function that finds all spans of a text: start and end in code points, and kind."""
+    encoding = load_ranks(ranks)
+    count = lambda s: len(encoding.encode_ordinary(s))
+
+    def scan(text: str) -> list[dict]:
+        known = known_spans(text)
+        return [{"start": a, "end": b, "kind": KINDS[k]}
+                for a, k, b in sorted(known + random_spans(text, known, count, most))]
+
+    return scan
+
+
 def find_secrets(docs: DataFrame, ranks: str, column: str, most: float = 2.1) -> DataFrame:
     """``docs`` with an array ``column`` of spans: start and end in code points, and kind.
 
     ``ranks`` is the path of a rank file that every executor reaches.
     """
     def start() -> Callable[[list[str]], tuple[list]]:
-        encoding = load_ranks(ranks)
-        count = lambda s: len(encoding.encode_ordinary(s))
-
-        def work(texts: list[str]) -> tuple[list]:
-            out = []
-            for text in texts:
-                known = known_spans(text)
-                spans = sorted(known + random_spans(text, known, count, most))
-                out.append([{"start": a, "end": b, "kind": KINDS[k]} for a, k, b in spans])
-            return (out,)
-
-        return work
+        scan = scanner(ranks, most)
+        return lambda texts: ([scan(t) for t in texts],)
 
     return map_texts(docs, f"`{column}` array<struct<start:int,end:int,kind:string>>", start)
 
@@ -115,10 +118,12 @@ def mask(text: str, spans: list, mark: str = "[secret]") -> str:
     return "".join([*out, text[done:]])
 
 
-def mask_secrets(docs: DataFrame, ranks: str) -> DataFrame:
+def mask_secrets(docs: DataFrame, ranks: str, most: float = 2.1) -> DataFrame:
     """All documents, with secrets masked in their texts."""
-    spans, new = free_name(docs, "spans"), free_name(docs, "masked_text")
-    found = find_secrets(docs, ranks, spans)
-    masked = F.udf(mask, "string")
-    return replace_text(found.withColumn(new, F.when(F.size(spans) > 0, masked("text", spans))
-                                         .otherwise(F.col("text"))).drop(spans), new)
+    def start() -> Callable[[list[str]], tuple[list]]:
+        scan = scanner(ranks, most)
+        return lambda texts: ([mask(t, scan(t)) for t in texts],)
+
+    new = free_name(docs, "masked_text")
+    masked = map_texts(docs, f"`{new}` string", start)
+    return replace_text(masked.withColumn(new, F.when(F.col("text").isNotNull(), F.col(new))), new)
