@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from pitchlake.session import run_root
 SHARD_IDS = 1 << 20
 #: Bits between two stored counts of ones.
 BLOCK = 512
-#: Remembered words in a task before the memory starts anew.
-REMEMBERED = 400_000
+#: Words that a Python worker remembers (about 200 bytes each) before its memory starts anew.
+REMEMBERED = 1_000_000
 SCHEMA = ("part int, shard int, n bigint, doc_ids binary, ends binary, "
           "planes array<binary>, ones array<binary>, zeros array<bigint>")
 
@@ -164,12 +165,18 @@ class WordEncoder:
         return np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids], np.int64)
 
 
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, end: int = 1, path: str | None = None) -> str:
     """Encode all texts (null: empty) and store the ids in ascending doc_id order; returns the path."""
     path = path or run_root(docs.sparkSession, "tokens")
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
         keys, held, sizes, number = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
