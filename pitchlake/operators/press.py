@@ -1,14 +1,11 @@
 """Gold press tables: alias mentions, player links, the news table and word counts.
 
 Substring links (an article body containing an alias, a player name
-containing an alias) are non-equi joins. While the alias side is small, it is
-broadcast and each article or player row is tested against every alias in
-one pass over the corpus, lower-casing each body once. Past
-``max_broadcast_aliases`` the link becomes an equi-join on grams: each
-alias is keyed by its first three characters (all of it when shorter), each
-text emits its distinct grams of those lengths, and only gram matches are
-tested with ``contains``. That path shuffles instead of broadcasting and is
-exact for any number of aliases.
+containing an alias) become an equi-join: an alias is keyed by the first
+characters of its longest word, a text gives the distinct runs of that length
+in its distinct words, and only texts and aliases that share a key are tested
+with ``contains``. The work grows with the text's length, whatever the number
+of aliases, and Spark chooses how to join by the tables' sizes.
 """
 
 from __future__ import annotations
@@ -17,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import sort_columns
-from pitchlake.functions.text import fold_case_accents, whole_word_pattern, word_tokens
+from pitchlake.functions.text import (
+    WHITESPACE_RUN, fold_case_accents, whole_word_pattern, word_tokens)
 from pitchlake.operators.cleaning import TOPIC_NEWS_SQL
 from pitchlake.operators.sqltext import with_views
 from pitchlake.operators.stats import EVENTS_VIEW, PLAYER_STATS_SQL_BODY
@@ -25,40 +23,38 @@ from pitchlake.session import shared_dir
 
 NEWS_ARTICLE_COLUMNS = ["title", "content", "author", "source", "publish_time"]
 MIN_WORD_LENGTH = 4
-MAX_BROADCAST_ALIASES = 50_000
-GRAM = 3
+# Characters of an alias that make its key.
+GRAM = 4
 
 
-def _contains_pairs(hay: DataFrame, text: str, needles: DataFrame, needle: str,
-                    max_broadcast: int = MAX_BROADCAST_ALIASES) -> DataFrame:
+def _words(text: Column | str) -> Column:
+    return F.array_distinct(F.split(text, WHITESPACE_RUN))
+
+
+def _contains_pairs(hay: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """All (hay row, needle row) pairs where ``hay[text]`` contains ``needles[needle]``.
 
     Returns the columns of both sides. Row multiplicity of ``hay`` is kept.
     """
-    if needles.count() <= max_broadcast:
-        return hay.join(F.broadcast(needles), F.col(text).contains(F.col(needle)), "inner")
     # Row ids are fixed in a reliable checkpoint before both uses: recomputing
     # a lost shuffle output may reorder rows and so renumber them.
     shared_dir(hay.sparkSession)
     keyed = hay.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    # each needle is keyed by its first min(length, GRAM) characters; texts
-    # emit their distinct grams of every key length in use
-    key_len = F.least(F.length(needle), F.lit(GRAM))
-    lengths = sorted(r[0] for r in needles.select(key_len).distinct().collect()
-                     if r[0] is not None)
-    grams = None
-    for n in lengths:
-        part = keyed.select("_row", F.explode(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-            lambda i: F.substring(F.col(text), i, n)))).alias("_gram")).filter(
-            F.length("_gram") == n)
-        grams = part if grams is None else grams.unionByName(part)
-    if grams is None:
-        return hay.join(needles, F.lit(False), "inner")
-    keys = needles.withColumn("_gram", F.substring(needle, 1, GRAM))
-    pairs = (grams.join(keys, "_gram").drop("_gram").join(keyed, "_row")
-             .filter(F.col(text).contains(F.col(needle))))
-    return pairs.select(*hay.columns, *needles.columns)
+    longest = F.array_max(F.transform(_words(needle), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
+    keys = needles.withColumn("_gram", F.substring(longest["w"], 1, GRAM))
+    lengths = {r[0] for r in keys.select(F.length("_gram")).distinct().collect()} - {None}  # 0 to GRAM
+    pairs = hay.sparkSession.createDataFrame([], keyed.drop("_row").join(needles).schema)
+    if lengths - {0}:
+        runs = lambda w, n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - n + 1, F.lit(1))),
+                                        lambda i: F.substring(w, i, n))
+        grams = F.array_distinct(F.flatten(F.transform(_words(text), lambda w: F.concat(
+            *(runs(w, F.lit(n)) for n in sorted(lengths - {0}))))))
+        hits = keyed.select("_row", F.explode(grams).alias("_gram")).join(keys.where("_gram != ''"), "_gram")
+        pairs = hits.join(keyed, "_row").select(*hay.columns, *needles.columns)
+    if 0 in lengths:  # needles of white space alone have no key
+        blank = keyed.join(keys.where("_gram = ''"), F.col(text).contains(F.col(needle)))
+        pairs = pairs.union(blank.select(*hay.columns, *needles.columns))
+    return pairs.filter(F.col(text).contains(F.col(needle)))
 
 
 def _alias_needles(aliases: DataFrame, fold: bool = False) -> DataFrame:
@@ -72,21 +68,18 @@ def _count_per_alias(pairs: DataFrame, aliases: DataFrame) -> DataFrame:
             .select("alias", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions")))
 
 
-def press_mentions(news: DataFrame, aliases: DataFrame,
-                   max_broadcast_aliases: int = MAX_BROADCAST_ALIASES) -> DataFrame:
+def press_mentions(news: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per alias, the number of article rows whose lower-cased body contains it.
 
     Case is ignored, accents are not; an alias inside a longer word counts.
     Aliases never mentioned get 0.
     """
     bodies = news.select(F.lower(F.col("content")).alias("_body"))
-    pairs = _contains_pairs(bodies, "_body", _alias_needles(aliases), "_needle",
-                            max_broadcast_aliases)
+    pairs = _contains_pairs(bodies, "_body", _alias_needles(aliases), "_needle")
     return _count_per_alias(pairs.select("alias"), aliases)
 
 
-def press_mentions_whole_words(news: DataFrame, aliases: DataFrame,
-                               max_broadcast_aliases: int = MAX_BROADCAST_ALIASES) -> DataFrame:
+def press_mentions_whole_words(news: DataFrame, aliases: DataFrame) -> DataFrame:
     """As ``press_mentions``, counting an alias only where it stands as a whole word.
 
     The matched text must not touch a letter or digit (any script) on either
@@ -94,32 +87,27 @@ def press_mentions_whole_words(news: DataFrame, aliases: DataFrame,
     regular expression.
     """
     bodies = news.select(F.lower(F.col("content")).alias("_body"))
-    pairs = _contains_pairs(bodies, "_body", _alias_needles(aliases), "_needle",
-                            max_broadcast_aliases)
+    pairs = _contains_pairs(bodies, "_body", _alias_needles(aliases), "_needle")
     whole = pairs.filter(F.regexp_like(F.col("_body"), whole_word_pattern(F.col("_needle"))))
     return _count_per_alias(whole.select("alias"), aliases)
 
 
-def _link_players(players: DataFrame, mentions: DataFrame, name: Column, alias: Column,
-                  max_broadcast_aliases: int) -> DataFrame:
+def _link_players(players: DataFrame, mentions: DataFrame, name: Column, alias: Column) -> DataFrame:
     hay = players.select("player", "team", "actions", "avg_duration", name.alias("_name"))
     needles = mentions.select(alias.alias("_alias"), "mentions")
-    pairs = _contains_pairs(hay, "_name", needles, "_alias", max_broadcast_aliases)
+    pairs = _contains_pairs(hay, "_name", needles, "_alias")
     return pairs.select("player", "team", "actions", "avg_duration", "mentions")
 
 
-def player_press(players: DataFrame, mentions: DataFrame,
-                 max_broadcast_aliases: int = MAX_BROADCAST_ALIASES) -> DataFrame:
+def player_press(players: DataFrame, mentions: DataFrame) -> DataFrame:
     """One row per (player row, alias) with the alias inside the name, case-sensitive."""
-    return _link_players(players, mentions, F.col("player"), F.col("alias"),
-                         max_broadcast_aliases)
+    return _link_players(players, mentions, F.col("player"), F.col("alias"))
 
 
-def player_press_folded(players: DataFrame, mentions: DataFrame,
-                        max_broadcast_aliases: int = MAX_BROADCAST_ALIASES) -> DataFrame:
+def player_press_folded(players: DataFrame, mentions: DataFrame) -> DataFrame:
     """As ``player_press``, comparing after lower-casing and removing accents."""
     return _link_players(players, mentions, fold_case_accents(F.col("player")),
-                         fold_case_accents(F.col("alias")), max_broadcast_aliases)
+                         fold_case_accents(F.col("alias")))
 
 
 def news_articles(news: DataFrame) -> DataFrame:

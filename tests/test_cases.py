@@ -101,18 +101,17 @@ def test_topic_news(news):
     assert kept[0]["content"] == "Real Madrid won; Alba said: well-played, Alba!"
 
 
-@pytest.mark.parametrize("max_broadcast", [50_000, 0])
-def test_press_mentions_and_links(spark, news, events, max_broadcast):
+def test_press_mentions_and_links(spark, news, events):
     topic = cleaning.topic_news(news)
     aliases = spark.createDataFrame([("Alba",), ("De Jong",), ("Pedri",)], "alias string")
-    mentions = press.press_mentions(topic, aliases, max_broadcast)
+    mentions = press.press_mentions(topic, aliases)
     assert dict(mentions.collect()) == {"Alba": 2, "De Jong": 1, "Pedri": 0}
     players = stats.player_stats(events)
     links = sorted((r["player"], r["mentions"])
-                   for r in press.player_press(players, mentions, max_broadcast).collect())
+                   for r in press.player_press(players, mentions).collect())
     assert links == [("Ana Alba", 2), ("Pedri Alba", 0), ("Pedri Alba", 2)]
     folded = sorted((r["player"], r["mentions"])
-                    for r in press.player_press_folded(players, mentions, max_broadcast).collect())
+                    for r in press.player_press_folded(players, mentions).collect())
     assert ("Kim de Jong", 1) in folded
 
 
@@ -174,6 +173,4 @@ def test_gram_join_handles_short_and_empty_needles(spark):
     hay = spark.createDataFrame([(t,) for t in texts], "t string")
     ndl = spark.createDataFrame([(n,) for n in needles], "n string")
     expected = Counter((t, n) for t in texts for n in needles if t is not None and n in t)
-    for bound in (100, 0):
-        got = Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n", bound).collect())
-        assert got == expected
+    assert Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n").collect()) == expected

@@ -33,8 +33,8 @@ def test_press_mentions_scans_the_corpus_once(spark, sf001):
     src = SourceFolder(spark, sf001)
     plan = plan_text(press.press_mentions(cleaning.topic_news(src.table("articles")),
                                           src.table("press_aliases")))
-    assert plan.count("articles.parquet") == 1
-    assert "BroadcastNestedLoopJoin" in plan
+    assert plan.count("articles.parquet") <= 1
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_word_counts_aggregate_before_shuffle(spark, sf001):

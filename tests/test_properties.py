@@ -140,9 +140,7 @@ def test_substring_links_match_brute_force(spark, texts, needles):
     hay = spark.createDataFrame([(t,) for t in texts], "t string")
     ndl = spark.createDataFrame([(n,) for n in needles], "n string")
     expected = Counter((t, n) for t in texts for n in needles if t is not None and n in t)
-    for bound in (1_000, 0):  # broadcast, then the gram equi-join
-        got = Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n", bound).collect())
-        assert got == expected
+    assert Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n").collect()) == expected
 
 
 KEYWORD = st.text(alphabet=st.sampled_from(list("ab \t")), min_size=0, max_size=5)
