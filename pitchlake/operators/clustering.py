@@ -10,14 +10,17 @@ the mean squared distance from x to cluster C is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.aggregates import scaled_units
 from pitchlake.operators.sqltext import with_views
 from pitchlake.operators.stats import (
     EVENTS_VIEW, FIXTURES_VIEW, PLAYER_STATS_SQL_BODY, TEAM_HOME_STATS_SQL_BODY,
@@ -27,23 +30,31 @@ TEAM_FEATURES = ("avg_scored", "avg_conceded", "home_matches")
 PLAYER_FEATURES = ("actions", "avg_duration")
 TEAM_TIERS = ("top", "middle", "weak")
 PLAYER_TIERS = ("high", "middle", "low")
-# Fixed layout for fitting, so a fit never depends on how the input was partitioned.
-FIT_PARTITIONS = 8
+# Rows in a partition of the layout for fitting, which depends on the rows alone.
+FIT_ROWS = 200_000
+# Decimals of a feature that the moments keep; the features are counts and two-decimal means.
+FEATURE_SCALE = 6
 
 
 def standardize(df: DataFrame, features: Sequence[str], prefix: str = "z_") -> DataFrame:
     """Add ``z_<f> = (f - mean) / s`` for each feature, s the sample standard deviation.
 
-    A feature with s = 0, or with a single row, scores 0 everywhere.
+    A feature with s = 0, or with a single row, scores 0 everywhere. The
+    moments come from exact decimal sums, so they are the same for any order
+    and partitioning of the rows.
     """
     aggs = []
     for f in features:
-        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_samp(f).alias(f"s_{f}")]
+        units = scaled_units(f, FEATURE_SCALE)
+        aggs += [F.count(units).alias(f"n_{f}"), F.sum(units).alias(f"sum_{f}"), F.sum(units * units).alias(f"squares_{f}")]
     moments = df.agg(*aggs).first()
     cols = {}
     for f in features:
-        mean, sd = moments[f"m_{f}"], moments[f"s_{f}"]
-        if mean is None or sd is None or sd != sd or sd == 0.0:
+        n, unit = moments[f"n_{f}"], 10 ** FEATURE_SCALE
+        total, squares = (Fraction(moments[f"{k}_{f}"] or 0) for k in ("sum", "squares"))
+        mean = float(total / (n * unit)) if n else 0.0
+        sd = math.sqrt((squares - total * total / n) / ((n - 1) * unit * unit)) if n > 1 else 0.0
+        if sd == 0.0:
             cols[f"{prefix}{f}"] = F.lit(0.0)
         else:
             cols[f"{prefix}{f}"] = (F.col(f).cast("double") - F.lit(mean)) / F.lit(sd)
@@ -97,20 +108,20 @@ def _round_stats(df: DataFrame, coords, prev, cur):
 
 
 def lloyd(df: DataFrame, coords: Sequence[str], start: Sequence[Sequence[float]],
-          max_rounds: int = 20, reseed_empty: bool = False) -> LloydResult:
+          max_rounds: int | None = 20, reseed_empty: bool = False) -> LloydResult:
     """Lloyd's k-means from ``start`` until the assignment stops changing.
 
     Each round assigns every row to its nearest centre (squared Euclidean,
     lowest index on ties) and moves each centre to its rows' mean; a centre
     with no rows stays, unless ``reseed_empty`` moves it onto the row
     farthest from its own centre. Stops after a round whose assignment equals
-    the previous one, or after ``max_rounds``. One aggregation job per round.
+    the previous one, or after ``max_rounds`` unless that is None. One aggregation job per round.
     """
     centres = [list(map(float, c)) for c in start]
     prev = None
     rounds = 0
     means = None
-    while rounds < max_rounds:
+    while max_rounds is None or rounds < max_rounds:
         stats = _round_stats(df, coords, prev, centres)
         rounds += 1
         moved = sum(r["moved"] for r in stats.values())
@@ -194,18 +205,20 @@ class Clustering:
 
 
 def fit_clusters(df: DataFrame, keys: Sequence[str], features: Sequence[str], rank_by: str,
-                 k: int = 3, seed: int = 42, partitions: int = FIT_PARTITIONS) -> Clustering:
+                 k: int = 3, seed: int = 42) -> Clustering:
     """k-means on standardized ``features``, clusters numbered by descending mean ``rank_by``.
 
     MLlib's k-means (k-means|| start, ``seed``) runs on a layout fixed by
-    hashing ``keys`` into ``partitions`` and sorting within them, so the fit
-    does not depend on the input's partitioning. Lloyd rounds then continue
+    hashing ``keys`` into as many partitions as the number of rows asks for
+    and sorting within them, so the fit does not depend on the input's
+    partitioning. Lloyd rounds then continue
     from MLlib's centres until no row changes cluster, so every row ends
     nearest its own cluster's mean; an emptied cluster is re-seeded. With at
     most k distinct points each point is a cluster of its own.
     """
     coords = [f"z_{f}" for f in features]
     scaled = standardize(df, features)
+    partitions = -(-max(1, df.count()) // FIT_ROWS)
     points = (scaled.repartition(partitions, *keys).sortWithinPartitions(*keys)
               .persist())
     try:
@@ -217,11 +230,11 @@ def fit_clusters(df: DataFrame, keys: Sequence[str], features: Sequence[str], ra
             start = [[float(r[c]) for c in coords] for r in sorted(few, key=tuple)]
         else:
             vec = VectorAssembler(inputCols=coords, outputCol="_features").transform(points)
-            model = KMeans(featuresCol="_features", predictionCol="_p", k=k, seed=seed).fit(vec)
+            model = KMeans(featuresCol="_features", predictionCol="_p", k=k, seed=seed, maxIter=1000, tol=0.0).fit(vec)
             start = [list(map(float, c)) for c in model.clusterCenters()]
             while len(start) < k:
                 start.append(list(start[-1]))
-        result = lloyd(points, coords, start, max_rounds=100, reseed_empty=len(few) > k)
+        result = lloyd(points, coords, start, max_rounds=None, reseed_empty=len(few) > k)
         means = {r["cluster"]: r["m"] for r in result.labelled.groupBy("cluster")
                  .agg(F.avg(rank_by).alias("m")).collect()}
         order = sorted(means, key=lambda c: (-means[c], c))
