@@ -12,17 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept from a double before summing. Durations carry six.
-DOUBLE_SCALE = 9
+# Decimal places kept from a double before summing: a double has at most 17 significant digits.
+DOUBLE_SCALE = 18
+
+
+def _measured(column: str, scale: int) -> Column:
+    """The value, or NULL for a double that is no measurement (NaN, infinite, 1e19 and beyond)."""
+    value = F.col(column)
+    return value if scale == 0 else F.when(F.abs(value) < 1e19, value)
 
 
 def scaled_units(column: str, scale: int) -> Column:
     """The value times 10**scale as an exact DECIMAL(38,0); NULL stays NULL."""
+    value = _measured(column, scale)
     if scale == 0:
-        return F.col(column).cast("decimal(38,0)")
-    return F.expr(
-        f"CAST(CAST(`{column}` AS DECIMAL(38,{scale})) * {10 ** scale} AS DECIMAL(38,0))"
-    )
+        return value.cast("decimal(38,0)")
+    return (value.cast(f"decimal(38,{scale})") * F.lit(10 ** scale)).cast("decimal(38,0)")
 
 
 def mean_parts(column: str, scale: int = DOUBLE_SCALE) -> tuple[Column, Column]:
@@ -30,7 +35,7 @@ def mean_parts(column: str, scale: int = DOUBLE_SCALE) -> tuple[Column, Column]:
 
     Streaming jobs keep these two in state and round only at output.
     """
-    return F.sum(scaled_units(column, scale)), F.count(F.col(column))
+    return F.sum(scaled_units(column, scale)), F.count(_measured(column, scale))
 
 
 def round_mean_of_parts(units: Column, count: Column, scale: int = DOUBLE_SCALE,
@@ -54,8 +59,8 @@ def round_mean_of_parts(units: Column, count: Column, scale: int = DOUBLE_SCALE,
 def rounded_mean(column: str, scale: int = DOUBLE_SCALE, digits: int = 2) -> Column:
     """Aggregate: exact mean of the non-NULL values rounded half up to ``digits``.
 
-    Use ``scale=0`` for integer columns and the default for doubles with up
-    to nine decimals.
+    Use ``scale=0`` for integer columns and the default for doubles, whose
+    NaN and infinite values are left out like NULL.
     """
     units, count = mean_parts(column, scale)
     return round_mean_of_parts(units, count, scale, digits)

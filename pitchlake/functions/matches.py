@@ -9,7 +9,7 @@ HOME, AWAY, DRAW = "home", "away", "draw"
 
 # A calendar date written yyyy-MM-dd, alone or followed by a space and a
 # time of day (HH:mm, HH:mm:ss or HH:mm:ss.fraction).
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?\z"
 
 
 def match_outcome(home: Column, away: Column, null_when_missing: bool = False) -> Column:

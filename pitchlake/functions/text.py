@@ -110,11 +110,17 @@ def _accent_table() -> tuple[str, str]:
 
 
 ACCENTED, ACCENT_BASES = _accent_table()
+# The block of combining diacritical marks, which a text may hold after a base letter.
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
 
 
 def fold_case_accents(c: Column) -> Column:
-    """Lower-case, then reduce each accented Latin letter to its base letter."""
-    return F.translate(F.lower(c), ACCENTED, ACCENT_BASES)
+    """Reduce each accented Latin letter to its base letter, then lower-case.
+
+    Accents go first, because lower-casing a capital dotted I would leave its
+    dot as a mark of its own. Marks typed after a letter are deleted.
+    """
+    return F.lower(F.translate(c, ACCENTED + COMBINING_MARKS, ACCENT_BASES))
 
 
 def whole_word_pattern(needle: Column) -> Column:

@@ -78,3 +78,21 @@ def test_contains_any_is_literal(spark):
     needles = [".c", r"\E", "(la", "laliga"]
     got = [r[0] for r in df.select(contains_any(F.col("t"), needles)).collect()]
     assert got == [any(n in t for n in needles) for t in texts] == [True, False, True, True, False]
+
+
+@pytest.mark.parametrize("values,mean", [
+    ([0.1249999999999], 0.12), ([0.12500000000000001, 0.125], 0.13), ([1.0049999999999], 1.0),
+    ([float("nan"), 1.0], 1.0), ([float("nan")], None), ([float("inf"), 2.5, None], 2.5)])
+def test_mean_keeps_every_digit_and_leaves_out_nan(spark, values, mean):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert df.agg(rounded_mean("v")).first()[0] == mean
+
+
+def test_date_text_ends_with_the_date(spark):
+    df = spark.createDataFrame([("2010-08-28\n",), ("2010-08-28",)], "t string")
+    assert [r[0] is None for r in df.select(parse_match_date(F.col("t"))).collect()] == [True, False]
+
+
+def test_accents_fold_to_base_letters(spark):
+    df = spark.createDataFrame([("İlkay",), ("Jose\u0301",), ("ÉA",)], "t string")
+    assert [r[0] for r in df.select(fold_case_accents(F.col("t"))).collect()] == ["ilkay", "jose", "ea"]
