@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 from pitchlake.llm.common import map_texts
 
 BLANK = "▁"
-#: Stretches that a Python worker remembers before its memory starts anew.
-REMEMBERED = 400_000
+#: Stretches that a task remembers (about 260 bytes each) before its memory starts anew.
+REMEMBERED = 250_000
 
 
 class PieceEncoder(dict):
@@ -93,12 +92,6 @@ class PieceEncoder(dict):
             raise ValueError("the vocabulary is not of the merge type with identity normalization")
 
 
-@cache
-def _encoder(model: str) -> PieceEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return PieceEncoder(sentencepiece.SentencePieceProcessor(model_file=model))
-
-
 def encode_texts(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (with an end id) and, if asked for, ``decoded``.
 
@@ -107,7 +100,7 @@ def encode_texts(docs: DataFrame, model: str, decode: bool = False) -> DataFrame
     library's segmentation.
     """
     def start() -> Callable[[list[str]], tuple[list, ...]]:
-        encoder = _encoder(model)
+        encoder = PieceEncoder(sentencepiece.SentencePieceProcessor(model_file=model))
         end = encoder.model.eos_id()
 
         def work(texts: list[str]) -> tuple[list, ...]:
