@@ -5,30 +5,47 @@ the press CSV (see ``pitchlake.sources``). The same inputs can also come
 from a folder holding one Parquet table per source, named
 ``<table>.parquet``: league_matches, teams, leagues, countries, match_feed,
 match_events, articles, press_aliases and stop_words.
+
+A source is opened only when a table that reads it is built, so refreshing a
+few tables needs only their own sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake import schemas
 from pitchlake.operators.cleaning import TOPIC_KEYWORDS
+from pitchlake.sources import database, files
 from pitchlake.sources.lake import spread
 
+# Source table behind each input of the lake.
+SOURCE_TABLES = {
+    "fixtures": "league_matches",
+    "teams": "teams",
+    "leagues": "leagues",
+    "countries": "countries",
+    "matches": "match_feed",
+    "events": "match_events",
+    "news": "articles",
+    "aliases": "press_aliases",
+    "stop_words": "stop_words",
+}
+
 
 @dataclass
 class LakeInputs:
-    """The raw sources and parameters of one lake run."""
-    fixtures: DataFrame      # database Match table
-    teams: DataFrame         # database Team table
-    leagues: DataFrame       # database League table
-    countries: DataFrame     # database Country table
-    matches: DataFrame       # match feed records
-    events: DataFrame        # match event records
-    news: DataFrame          # press articles
-    aliases: DataFrame       # press aliases to count and link
-    stop_words: DataFrame    # words the word count leaves out
+    """The raw sources and parameters of one lake run.
+
+    ``open`` returns a source by its input name: one of the seven bronze
+    tables, ``aliases`` (press aliases to count and link) or ``stop_words``
+    (words the word count leaves out).
+    """
+    open: Callable[[str], DataFrame]
     keywords: tuple[str, ...] = TOPIC_KEYWORDS
     k: int = 3
     seed: int = 42
@@ -49,12 +66,7 @@ class SourceFolder:
         return spread(self.table("articles"))
 
     def inputs(self) -> LakeInputs:
-        t = self.table
-        return LakeInputs(
-            fixtures=t("league_matches"), teams=t("teams"), leagues=t("leagues"),
-            countries=t("countries"), matches=t("match_feed"), events=t("match_events"),
-            news=self.articles(), aliases=t("press_aliases"), stop_words=t("stop_words"),
-        )
+        return LakeInputs(lambda name: self.table(SOURCE_TABLES[name]))
 
 
 def names_frame(spark: SparkSession, values, column: str) -> DataFrame:
@@ -64,30 +76,35 @@ def names_frame(spark: SparkSession, values, column: str) -> DataFrame:
 
 def raw_inputs(spark: SparkSession, matches_db: str, feed_json: str, events_dir: str,
                news_csv: str, aliases: DataFrame, stop_words: DataFrame,
-               num_partitions: int = 8) -> LakeInputs:
+               num_partitions: int = 8, jdbc_properties: dict[str, str] | None = None,
+               quote: str = '"') -> LakeInputs:
     """Lake inputs from the raw formats.
 
-    ``matches_db`` is a SQLite file with tables Match, Team, League and
-    Country (read in ``num_partitions`` key ranges each, every column kept);
-    ``feed_json`` one
+    ``matches_db`` holds the tables Match, Team, League and Country: a JDBC
+    address (``jdbc:...``, with ``jdbc_properties`` such as user and driver,
+    and the database's identifier ``quote``) or a SQLite file. Each is read in
+    ``num_partitions`` key ranges, every column kept. ``feed_json`` is one
     JSON array of match records; ``events_dir`` a folder of
     ``<match_id>.json`` event files; ``news_csv`` the press CSV (or a folder
     of them).
     """
-    from pitchlake import schemas
-    from pitchlake.sources import database, files
-
-    def table(name, schema, key):
-        return database.read_sqlite_table(spark, matches_db, name, schema, key, num_partitions,
+    def table(name, schema):
+        if matches_db.startswith("jdbc:"):
+            return database.read_jdbc_table(
+                spark, matches_db, f"{quote}{name}{quote}", schema, "id", num_partitions,
+                jdbc_properties, quote, all_columns=True)
+        return database.read_sqlite_table(spark, matches_db, name, schema, "id", num_partitions,
                                           all_columns=True)
 
-    return LakeInputs(
-        fixtures=table("Match", schemas.MATCH_DATABASE, "id"),
-        teams=table("Team", schemas.TEAM_DATABASE, "id"),
-        leagues=table("League", schemas.LEAGUE_DATABASE, "id"),
-        countries=table("Country", schemas.COUNTRY_DATABASE, "id"),
-        matches=files.read_feed_json(spark, feed_json),
-        events=files.read_event_files(spark, events_dir),
-        news=spread(files.read_articles_csv(spark, news_csv)),
-        aliases=aliases, stop_words=stop_words,
-    )
+    readers = {
+        "fixtures": partial(table, "Match", schemas.MATCH_DATABASE),
+        "teams": partial(table, "Team", schemas.TEAM_DATABASE),
+        "leagues": partial(table, "League", schemas.LEAGUE_DATABASE),
+        "countries": partial(table, "Country", schemas.COUNTRY_DATABASE),
+        "matches": partial(files.read_feed_json, spark, feed_json),
+        "events": partial(files.read_event_files, spark, events_dir),
+        "news": partial(files.read_articles_csv, spark, news_csv),
+        "aliases": lambda: aliases,
+        "stop_words": lambda: stop_words,
+    }
+    return LakeInputs(lambda name: readers[name]())

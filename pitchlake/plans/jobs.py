@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import sort_columns
-from pitchlake.operators import cleaning, clustering, press, quality, reports, stats, upsert
+from pitchlake.operators import (
+    cleaning, clustering, press, quality, reports, stats, tactics, upsert,
+)
 from pitchlake.plans.inputs import SourceFolder
-from pitchlake.plans.lake import LakeRun
+from pitchlake.plans.lake import LAYERS, LakeRun
 from pitchlake.schemas import SILVER_FIXTURES
 from pitchlake.session import run_root
 from pitchlake.sources.lake import read_table, table_path, write_table
@@ -412,21 +414,28 @@ def player_cluster_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame
         "cluster")
 
 
+# -- play within a match ---------------------------------------------------------------
+
+def pass_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed passes between each two players of a team, per match."""
+    return tactics.pass_network(SourceFolder(spark, tables_dir).table("match_events"))
+
+
+def goal_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per goal; records with unreadable markup are set aside as a table."""
+    j = Job(spark, tables_dir, "goal_events")
+    fixtures = j.src.table("league_matches")
+    j.publish(tactics.unreadable_goals(fixtures), "silver", "unreadable_goals")
+    return tactics.goal_events(fixtures)
+
+
 # -- feed merge and partitioned fixtures ---------------------------------------------
 
 def match_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current matches table after merging every feed delivery, merged twice.
-
-    The second merge of the same deliveries proves that re-running changes
-    nothing; the table is versioned, each merge writing the next version.
-    """
+    """The current matches table after merging every feed delivery."""
     j = Job(spark, tables_dir, "match_feed_upsert")
-    feed = j.src.table("match_feed")
-    current = None
-    for version in (1, 2):
-        merged = upsert.merge_deliveries(current, feed)
-        current = j.publish(merged, "silver", f"matches_current/v{version:05d}")
-    return current
+    merged = upsert.merge_deliveries(None, j.src.table("match_feed"))
+    return j.publish(merged, "silver", "matches_current")
 
 
 def write_fixtures_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,39 +452,33 @@ def _lake(spark: SparkSession, tables_dir: str, name: str) -> LakeRun:
     return LakeRun(spark, SourceFolder(spark, tables_dir).inputs(), run_root(spark, name))
 
 
-def _report(lake: LakeRun, layer: str) -> DataFrame:
-    return lake.spark.createDataFrame(
-        [(t, r) for (lay, t), r in lake.counts.items() if lay == layer], "table string, rows bigint")
-
+def _build(spark: SparkSession, tables_dir: str, name: str, tables) -> DataFrame:
+    """Build the given lake tables and what they read, each once; rows per given table."""
+    lake = _lake(spark, tables_dir, name)
+    lake.run(lake.select(tables))
+    return spark.createDataFrame([(t[1], lake.counts[t]) for t in tables],
+                                 "table string, rows bigint")
 
 
 def bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the seven sources as bronze tables; rows written per table."""
-    lake = _lake(spark, tables_dir, "bronze_ingest")
-    lake.run(lake.bronze_steps())
-    return _report(lake, "bronze")
+    return _build(spark, tables_dir, "bronze_ingest", LAYERS["bronze"])
 
 
 def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land bronze, then build the four silver tables; rows per silver table."""
-    lake = _lake(spark, tables_dir, "silver_refresh")
-    lake.run(lake.bronze_steps() + lake.silver_steps())
-    return _report(lake, "silver")
+    """Land four sources, then build the silver tables from them; rows per silver table."""
+    return _build(spark, tables_dir, "silver_refresh", LAYERS["silver"])
 
 
 def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build bronze and silver, then the eight gold tables; rows per gold table."""
-    lake = _lake(spark, tables_dir, "gold_refresh")
-    lake.run(lake.bronze_steps() + lake.silver_steps() + lake.gold_steps())
-    return _report(lake, "gold")
+    """Build the eight gold tables and the tables they read; rows per gold table."""
+    return _build(spark, tables_dir, "gold_refresh", LAYERS["gold"])
 
 
 def model_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cluster teams and players from gold, rewrite word counts; rows per written table."""
-    lake = _lake(spark, tables_dir, "model_refresh")
-    lake.run(lake.bronze_steps() + lake.silver_steps() + lake.gold_steps())
-    model = lake.model_steps(rewrite_words=True)
-    return lake.run(model).select("table", "rows")
+    """Cluster teams and players from gold and count words; rows per written table."""
+    return _build(spark, tables_dir, "model_refresh",
+                  LAYERS["clusters"] + (("gold", "word_frequencies"),))
 
 
 def lake_full_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ committed, a marker holding its row count is written under
 stopped run up to the first wave with an unfinished table, rebuilds that
 wave's unfinished tables and every later wave, so no later step ever reads
 a partly written table and no table mixes rows of two attempts.
+
+Every step names the tables it reads. A run can therefore build just some
+tables: from the raw sources with all they need (``LakeRun.select``), or one
+layer of an existing lake from its stored tables (``refresh_layer``).
 """
 
 from __future__ import annotations
@@ -27,11 +31,12 @@ import json
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.operators import cleaning, clustering, press, stats
 from pitchlake.plans.inputs import LakeInputs
@@ -48,6 +53,14 @@ GOLD = ("league_season_stats", "team_home_stats", "event_type_stats", "player_st
         "player_press", "player_event_stats", "news_articles", "word_frequencies")
 MODEL = ("team_clusters", "player_clusters")
 
+# The tables of each layer that can be refreshed alone, as (folder, name).
+LAYERS = {
+    "bronze": tuple(("bronze", t) for t in BRONZE),
+    "silver": tuple(("silver", t) for t in SILVER),
+    "gold": tuple(("gold", t) for t in GOLD),
+    "clusters": tuple(("gold", t) for t in MODEL),
+}
+
 RESULT_SCHEMA = "layer string, table string, rows bigint"
 # Intermediate tables shared by several gold tables; not reported as lake tables.
 WORK = "_work"
@@ -62,12 +75,17 @@ class LakeStopped(RuntimeError):
 
 @dataclass
 class Step:
-    """One table of a run: its layer, name, builder and partition columns."""
+    """One table of a run: its layer, name, builder, lake tables read, partition columns."""
     layer: str
     name: str
     build: Callable[[], DataFrame]
+    reads: tuple[tuple[str, str], ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def key(self) -> tuple[str, str]:
+        return self.layer, self.name
+
 
 @dataclass
 class LakeRun:
@@ -136,85 +154,85 @@ class LakeRun:
             f.result()
 
     # -- layers ---------------------------------------------------------------
-    def bronze_steps(self) -> list[list[Step]]:
-        i = self.inputs
-        sources = dict(zip(BRONZE, (i.fixtures, i.teams, i.leagues, i.countries, i.matches,
-                                    i.events, i.news)))
-        return [[Step("bronze", n, (lambda df=df: df)) for n, df in sources.items()]]
-
-    def silver_steps(self) -> list[list[Step]]:
-        b = partial(self.read, "bronze")
-        kw = self.inputs.keywords
-        return [[
-            Step("silver", "fixtures", lambda: cleaning.clean_fixtures(b("fixtures")),
-                 ("year", "month")),
-            Step("silver", "matches", lambda: cleaning.flatten_matches(b("matches"))),
-            Step("silver", "events", lambda: cleaning.flatten_events(b("events"))),
-            Step("silver", "news", lambda: cleaning.topic_news(spread(b("news")), kw)),
-        ]]
-
-    def gold_steps(self) -> list[list[Step]]:
-        s = partial(self.read, "silver")
-        b = partial(self.read, "bronze")
-        g = partial(self.read, "gold")
-        w = partial(self.read, WORK)
-        i = self.inputs
-
-        def linked():
-            mentions = press.press_mentions(s("news"), i.aliases)
-            players = stats.player_stats_from_groups(w("event_groups"))
-            return press.player_press(players, mentions)
-
-        # wave 1 reads silver only; wave 2 reads the shared aggregates and news_articles
-        first = {"news_articles": lambda: press.news_articles(s("news"))}
-        second = {
-            "league_season_stats": lambda: stats.league_season_stats_from_groups(
-                w("fixture_groups"), b("leagues"), b("countries")),
-            "team_home_stats": lambda: stats.team_home_stats_from_groups(
-                w("fixture_groups"), b("teams")),
-            "event_type_stats": lambda: stats.event_type_stats_from_groups(w("event_groups")),
-            "player_stats": lambda: stats.player_stats_from_groups(w("event_groups")),
-            "player_press": linked,
-            "player_event_stats": lambda: stats.player_event_stats_from_groups(
-                w("event_groups")),
-            "word_frequencies": lambda: press.word_frequencies(g("news_articles"), i.stop_words),
-        }
-        groups = [Step(WORK, "event_groups", lambda: stats.event_groups(s("events"))),
-                  Step(WORK, "fixture_groups", lambda: stats.fixture_groups(s("fixtures")))]
-        return [groups + [Step("gold", n, f) for n, f in first.items()],
-                [Step("gold", n, f) for n, f in second.items()]]
-
-    def model_steps(self, rewrite_words: bool = False) -> list[list[Step]]:
-        g = partial(self.read, "gold")
+    def all_steps(self) -> list[list[Step]]:
+        """Every table of the lake, in waves that read only earlier ones."""
         i = self.inputs
 
-        def teams():
-            fit = clustering.team_clustering(g("team_home_stats"), i.k, i.seed)
-            self.silhouettes["team_clusters"] = _score(fit)
-            return fit.labelled.select(*clustering.TEAM_CLUSTER_COLUMNS)
-
-        def players():
-            fit = clustering.player_clustering(g("player_stats"), i.k, i.seed)
-            self.silhouettes["player_clusters"] = _score(fit)
-            return fit.labelled.select(*clustering.PLAYER_CLUSTER_COLUMNS)
-
-        steps = [Step("gold", "team_clusters", teams), Step("gold", "player_clusters", players)]
-        if rewrite_words:
-            steps.append(Step("gold", "word_frequencies", lambda: press.word_frequencies(
-                g("news_articles"), i.stop_words)))
-        return [steps]
+        def step(layer, name, make, *reads, partition_by=()):
+            """A step whose builder gets the tables it names, read from the lake."""
+            return Step(layer, name, lambda: make(*[self.read(*r) for r in reads]), reads,
+                        partition_by)
+
+        bronze = [Step("bronze", name, partial(i.open, name)) for name in BRONZE]
+        silver = [
+            step("silver", "fixtures", cleaning.clean_fixtures, ("bronze", "fixtures"),
+                 partition_by=("year", "month")),
+            step("silver", "matches", cleaning.flatten_matches, ("bronze", "matches")),
+            step("silver", "events", cleaning.flatten_events, ("bronze", "events")),
+            step("silver", "news", lambda news: cleaning.topic_news(spread(news), i.keywords),
+                 ("bronze", "news")),
+        ]
+        fixture_groups, event_groups = (WORK, "fixture_groups"), (WORK, "event_groups")
+        shared = [
+            step(*event_groups, stats.event_groups, ("silver", "events")),
+            step(*fixture_groups, stats.fixture_groups, ("silver", "fixtures")),
+            step("gold", "news_articles", press.news_articles, ("silver", "news")),
+        ]
+        statistics = [
+            step("gold", "league_season_stats", stats.league_season_stats_from_groups,
+                 fixture_groups, ("bronze", "leagues"), ("bronze", "countries")),
+            step("gold", "team_home_stats", stats.team_home_stats_from_groups,
+                 fixture_groups, ("bronze", "teams")),
+            step("gold", "event_type_stats", stats.event_type_stats_from_groups, event_groups),
+            step("gold", "player_stats", stats.player_stats_from_groups, event_groups),
+            step("gold", "player_event_stats", stats.player_event_stats_from_groups, event_groups),
+            step("gold", "word_frequencies",
+                 lambda news: press.word_frequencies(news, i.open("stop_words")),
+                 ("gold", "news_articles")),
+        ]
+        derived = [
+            step("gold", "player_press",
+                 lambda players, news: press.player_press(
+                     players, press.press_mentions(news, i.open("aliases"))),
+                 ("gold", "player_stats"), ("silver", "news")),
+            step("gold", "team_clusters", self._team_clusters, ("gold", "team_home_stats")),
+            step("gold", "player_clusters", self._player_clusters, ("gold", "player_stats")),
+        ]
+        return [bronze, silver, shared, statistics, derived]
+
+    def _team_clusters(self, team_stats: DataFrame) -> DataFrame:
+        fit = clustering.team_clustering(team_stats, self.inputs.k, self.inputs.seed)
+        self.silhouettes["team_clusters"] = _score(fit)
+        return fit.labelled.select(*clustering.TEAM_CLUSTER_COLUMNS)
+
+    def _player_clusters(self, player_stats: DataFrame) -> DataFrame:
+        fit = clustering.player_clustering(player_stats, self.inputs.k, self.inputs.seed)
+        self.silhouettes["player_clusters"] = _score(fit)
+        return fit.labelled.select(*clustering.PLAYER_CLUSTER_COLUMNS)
+
+    def select(self, tables, from_stored: bool = False) -> list[list[Step]]:
+        """The waves that build ``tables`` ((layer, name) pairs) and all they read.
+
+        With ``from_stored``, tables of the lake that are not asked for are
+        taken as stored; only the shared aggregates are built anew.
+        """
+        needed, waves = set(tables), []
+        for wave in reversed(self.all_steps()):
+            chosen = [st for st in wave if st.key in needed]
+            needed.update(r for st in chosen for r in st.reads
+                          if not from_stored or r[0] == WORK)
+            if chosen:
+                waves.insert(0, chosen)
+        return waves
 
     def run(self, waves: list[list[Step]]) -> DataFrame:
         """Run the waves in order; one (layer, table, rows) row per table, in wave order."""
         for wave in waves:
             self.run_wave(wave)
-        rows = [(st.layer, st.name, self.counts[(st.layer, st.name)])
+        rows = [(*st.key, self.counts[st.key])
                 for wave in waves for st in wave if st.layer != WORK]
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
 
-    def all_steps(self) -> list[list[Step]]:
-        return self.bronze_steps() + self.silver_steps() + self.gold_steps() + self.model_steps()
-
 
 def _score(fit: clustering.Clustering) -> float | None:
     row = clustering.silhouette(fit.labelled, fit.coords).first()
@@ -229,6 +247,27 @@ def run_lake(spark: SparkSession, inputs: LakeInputs, root: str, resume: bool =
     return lake.run(lake.all_steps())
 
 
+def refresh_layer(spark: SparkSession, root: str, layer: str,
+                  inputs: LakeInputs | None = None) -> DataFrame:
+    """Rebuild one layer of the lake under ``root`` from the tables stored there.
+
+    ``layer`` is silver, gold (the eight statistics and press tables) or
+    clusters. Tables of other layers are only read. Gold needs ``inputs`` for
+    its press aliases and stop words; bronze, for its raw sources. Returns
+    (layer, table, rows, refreshed) for every table of the lake.
+    """
+    def absent(name: str) -> DataFrame:
+        raise ValueError(f"refreshing {layer} needs inputs that provide {name}")
+
+    lake = LakeRun(spark, inputs or LakeInputs(absent), root)
+    lake.run(lake.select(LAYERS[layer], from_stored=True))
+    counts = [lake.read(*key).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(key[0]).alias("layer"), F.lit(key[1]).alias("table"), "rows",
+                      F.lit(name == layer).alias("refreshed"))
+              for name, tables in LAYERS.items() for key in tables]
+    return reduce(DataFrame.union, counts)
+
+
 # Reference SQL (DuckDB) for the row counts a run reports, over the raw tables.
 def _counts_sql(layer: str | None, parts: list[tuple[str, str]]) -> str:
     lead = f"'{layer}' AS layer, " if layer else ""

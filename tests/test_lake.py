@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 from collections import Counter
 
 import pytest
 
-from pitchlake.plans.inputs import SourceFolder
-from pitchlake.plans.lake import BRONZE, GOLD, MODEL, SILVER, LakeRun, LakeStopped, run_lake
+from pitchlake.plans.inputs import LakeInputs, SourceFolder
+from pitchlake.plans.lake import (
+    BRONZE, GOLD, LAYERS, MODEL, SILVER, LakeRun, LakeStopped, refresh_layer, run_lake,
+)
 from pitchlake.sources.lake import read_table
 
 
@@ -62,9 +66,58 @@ def test_stop_and_resume(spark, uninterrupted, stop_at):
     assert _tables(spark, root, ALL) == _tables(spark, clean_root, ALL)
 
 
+def test_bronze_equals_its_sources(spark, uninterrupted):
+    inputs, root, _ = uninterrupted
+    for name in BRONZE:
+        source, copy = inputs.open(name), read_table(spark, f"{root}/bronze/{name}")
+        assert copy.columns == source.columns
+        assert copy.exceptAll(source).isEmpty() and source.exceptAll(copy).isEmpty()
+
+
+@pytest.mark.parametrize("layer,sources", [
+    ("silver", {"fixtures", "matches", "events", "news"}),
+    ("gold", {"fixtures", "teams", "leagues", "countries", "events", "news", "aliases",
+              "stop_words"}),
+    ("clusters", {"fixtures", "teams", "events"}),
+])
+def test_opens_only_the_sources_it_needs(spark, odd, layer, sources):
+    opened = set()
+    folder = SourceFolder(spark, odd).inputs()
+    inputs = LakeInputs(lambda name: opened.add(name) or folder.open(name))
+    lake = LakeRun(spark, inputs, tempfile.mkdtemp(prefix="pitchlake-lake-"))
+    lake.run(lake.select(LAYERS[layer]))
+    assert opened == sources
+
+
+def _modified(root, keys):
+    return {path: os.stat(path).st_mtime_ns for layer, name in keys
+            for path in glob.glob(f"{root}/{layer}/{name}/**", recursive=True)}
+
+
+def test_refresh_one_layer(spark, odd):
+    inputs = SourceFolder(spark, odd).inputs()
+    root = tempfile.mkdtemp(prefix="pitchlake-lake-")
+    first = {(r[0], r[1]): r[2] for r in run_lake(spark, inputs, root).collect()}
+    read_table(spark, f"{root}/bronze/news").write.mode("append").parquet(f"{root}/bronze/news")
+    first["bronze", "news"] *= 2
+    for layer, doubled in [("silver", ("silver", "news")), ("gold", ("gold", "news_articles")),
+                           ("clusters", None)]:
+        others = [key for name, keys in LAYERS.items() if name != layer for key in keys]
+        before = _modified(root, others)
+        if doubled:
+            first[doubled] *= 2
+        for _ in range(2):  # a second refresh changes nothing
+            report = refresh_layer(spark, root, layer, inputs if layer == "gold" else None)
+            got = report.collect()
+            assert {(r[0], r[1]): r[2] for r in got} == first
+            assert {(r[0], r[1]) for r in got if r["refreshed"]} == set(LAYERS[layer])
+        assert _modified(root, others) == before
+    with pytest.raises(ValueError, match="stop_words|aliases"):
+        refresh_layer(spark, root, "gold")
+
+
 def test_lake_from_raw_formats(spark):
     import json
-    import os
     import sqlite3
 
     from pitchlake.plans.inputs import names_frame, raw_inputs
@@ -76,7 +129,7 @@ def test_lake_from_raw_formats(spark):
         con.execute('CREATE TABLE "Match" (id INTEGER, country_id INTEGER, league_id INTEGER, '
                     'season TEXT, stage INTEGER, date TEXT, match_api_id INTEGER, '
                     'home_team_api_id INTEGER, away_team_api_id INTEGER, home_team_goal INTEGER, '
-                    'away_team_goal INTEGER, b365h REAL, b365d REAL, b365a REAL, goal TEXT, '
+                    'away_team_goal INTEGER, B365H REAL, B365D REAL, B365A REAL, goal TEXT, '
                     'extra TEXT)')
         con.executemany('INSERT INTO "Match" VALUES (?,?,?,?,?,?,?,?,?,?,?,?,?,?,?,?)', [
             (1, 1, 10, "2010/2011", 1, "2010-08-28 00:00:00", 101, 7, 8, 2, 0, 1.5, 3.0, 5.0,
@@ -102,7 +155,7 @@ def test_lake_from_raw_formats(spark):
                    {"id": "b", "index": 2, "type": {"name": "Shot"}, "team": {"name": "Reds"}}],
                   out)
     with open(os.path.join(raw, "news.csv"), "w", newline="") as out:
-        out.write('title,content,author,source,publish_time\n'
+        out.write('title,content,author,source,publish-time\n'
                   '"Derby","Real\nMadrid: Alba scored",,"touchline","2021-01-01 10:00:00"\n')
     inputs = raw_inputs(spark, db, os.path.join(raw, "matches.json"), os.path.join(raw, "events"),
                         os.path.join(raw, "news.csv"), names_frame(spark, ["Alba"], "alias"),
@@ -112,5 +165,8 @@ def test_lake_from_raw_formats(spark):
     assert counts[("silver", "events")] == 2 and counts[("gold", "player_stats")] == 1
     assert counts[("gold", "player_press")] == 1 and counts[("silver", "news")] == 1
     bronze = read_table(spark, raw + "/lake/bronze/fixtures")
-    assert bronze.columns[-1] == "extra"
+    assert bronze.columns[-1] == "extra" and bronze.columns.count("b365h") == 1
+    assert [r["b365h"] for r in bronze.orderBy("id").collect()] == [1.5, None, None]
+    news = read_table(spark, raw + "/lake/bronze/news").first()
+    assert news["publish_time"] == "2021-01-01 10:00:00"
     assert sorted(r["extra"] for r in bronze.collect() if r["extra"]) == ["x", "y"]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from pitchlake.operators import cleaning, clustering, press, quality, reports, stats, upsert
+from pitchlake.operators import (
+    cleaning, clustering, press, quality, reports, stats, tactics, upsert,
+)
 from pitchlake.plans import jobs, lake
 from tests.conftest import assert_matches_sql
 
@@ -42,6 +44,7 @@ CASES = [
     (jobs.assign_nearest_centre_job, clustering.ASSIGN_NEAREST_CENTRE_SQL),
     (jobs.assigned_silhouette_job, clustering.ASSIGNED_SILHOUETTE_SQL),
     (jobs.team_kmeans_from_start_job, clustering.TEAM_KMEANS_FROM_START_SQL),
+    (jobs.pass_network_job, tactics.PASS_NETWORK_SQL),
     (jobs.match_feed_upsert_job, upsert.MATCH_FEED_UPSERT_SQL),
 ]
 
