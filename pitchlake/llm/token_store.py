@@ -157,7 +157,7 @@ class WordEncoder:
         split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = set().union(*split) - self.known.keys()
+        new = set().union(*split).difference(self.known)  # looks words up; `-` would walk all known ones
         if new:
             self._learn(new)
         last = np.array([end], "<u4").tobytes()
