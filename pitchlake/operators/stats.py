@@ -10,7 +10,7 @@ falls back to a sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import mean_parts, round_mean_of_parts, rounded_mean
@@ -30,10 +30,11 @@ def league_season_stats(fixtures: DataFrame, leagues: DataFrame,
         rounded_mean("away_team_goal", INTEGER).alias("avg_away_goals"),
         F.sum("total_goals").cast("bigint").alias("total_goals"),
     )
-    return _with_league_names(agg, leagues, countries)
+    return with_league_names(agg, leagues, countries)
 
 
-def _with_league_names(agg: DataFrame, leagues: DataFrame, countries: DataFrame) -> DataFrame:
+def with_league_names(agg: DataFrame, leagues: DataFrame, countries: DataFrame) -> DataFrame:
+    """League statistics with the names of their leagues and countries."""
     league_names = leagues.select(F.col("id").alias("league_id"), F.col("name").alias("league"))
     country_names = countries.select(F.col("id").alias("country_id"),
                                      F.col("name").alias("country"))
@@ -143,7 +144,7 @@ def league_season_stats_from_groups(groups: DataFrame, leagues: DataFrame,
         _mean("home_goals", "n_home").alias("avg_home_goals"),
         _mean("away_goals", "n_away").alias("avg_away_goals"),
         F.col("goals").cast("bigint").alias("total_goals"))
-    return _with_league_names(agg, leagues, countries)
+    return with_league_names(agg, leagues, countries)
 
 
 def team_home_stats_from_groups(groups: DataFrame, teams: DataFrame) -> DataFrame:
@@ -250,16 +251,25 @@ def league_standings(fixtures: DataFrame) -> DataFrame:
     difference, then goals scored, then club id. The ranking window sees one
     league season's clubs at a time.
     """
-    from pyspark.sql import Window
+    return rank_clubs(club_points(fixtures))
+
+
+def club_points(fixtures: DataFrame) -> DataFrame:
+    """Results and goals of each club per season and league."""
     res = club_results(fixtures)
     gf, ga = F.col("goals_for"), F.col("goals_against")
-    table = res.groupBy("season", "league_id", "team_id").agg(
+    return res.groupBy("season", "league_id", "team_id").agg(
         F.count(F.lit(1)).alias("played"),
         F.count_if(gf > ga).alias("won"), F.count_if(gf == ga).alias("drawn"),
         F.count_if(gf < ga).alias("lost"),
         F.sum(gf).cast("bigint").alias("goals_for"),
         F.sum(ga).cast("bigint").alias("goals_against"),
-    ).withColumns({
+    )
+
+
+def rank_clubs(points: DataFrame) -> DataFrame:
+    """``club_points`` as league tables, with points, goal difference and position."""
+    table = points.withColumns({
         "goal_difference": F.col("goals_for") - F.col("goals_against"),
         "points": F.col("won") * 3 + F.col("drawn"),
     })

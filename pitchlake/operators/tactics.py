@@ -1,4 +1,4 @@
-"""Play within a match: who passes to whom, and who scored when.
+"""Play within a match: who passes to whom, through whom, and who scored when.
 
 Passes follow from the order of a team's own events, goals from the markup
 that match records carry.
@@ -9,11 +9,14 @@ from __future__ import annotations
 import re
 from xml.etree import ElementTree
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+#: Part of a player's score that its receivers get; the rest is spread evenly over the team.
+HANDED_ON = 0.85
 WHOLE_NUMBER = re.compile(r"\s*([+-]?[0-9]+)\s*")
 GOALS = ArrayType(StructType([StructField("minute", IntegerType()),
                               StructField("team_id", LongType())]))
@@ -47,6 +50,31 @@ def pass_network(events: DataFrame) -> DataFrame:
     )
 
 
+def _hub_scores(passes: pd.DataFrame) -> pd.DataFrame:
+    """The fixed point of handing scores on along one team's passes."""
+    codes, players = pd.factorize(pd.concat([passes["passer"], passes["receiver"]]))
+    source, to = np.split(codes, 2)
+    n, given = len(players), passes["passes"].to_numpy(float)
+    out = np.bincount(source, given, n)
+    share, idle = given / out[source], out == 0
+    score, change = np.full(n, 1 / n), 1.0
+    while change > 1e-12:  # each round shrinks the error by HANDED_ON
+        received = np.bincount(to, share * score[source], n) + score[idle].sum() / n
+        new = (1 - HANDED_ON) / n + HANDED_ON * received
+        score, change = new, np.abs(new - score).sum()
+    return pd.DataFrame({"team": passes["team"].iloc[0], "player": players, "score": score})
+
+
+def pass_hubs(network: DataFrame) -> DataFrame:
+    """How much of a team's passing runs through each player; a team's scores sum to 1.
+
+    Passes are summed per pair before the shuffle, so a task holds one team's
+    pairs of players however many matches it played.
+    """
+    pairs = network.groupBy("team", "passer", "receiver").agg(F.sum("passes").alias("passes"))
+    return pairs.groupBy("team").applyInPandas(_hub_scores, "team string, player string, score double")
+
+
 def _whole_number(element: ElementTree.Element | None, bits: int) -> int | None:
     found = None if element is None else WHOLE_NUMBER.fullmatch(element.text or "")
     value = int(found[1]) if found and len(found[1]) < 20 else None

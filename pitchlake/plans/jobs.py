@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import sort_columns
 from pitchlake.operators import (
-    cleaning, clustering, press, quality, reports, stats, tactics, upsert,
+    cleaning, clubs, clustering, forecast, press, quality, reports, stats, tactics, upsert,
 )
 from pitchlake.plans.inputs import SourceFolder
 from pitchlake.plans.lake import LAYERS, LakeRun
@@ -429,6 +429,54 @@ def goal_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tactics.goal_events(fixtures)
 
 
+def pass_hubs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each team's passing runs through each of its players."""
+    return tactics.pass_hubs(pass_network_job(spark, tables_dir))
+
+
+# -- across sources ----------------------------------------------------------------------
+
+def club_dossier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per club: matches, goals, events, shots and the articles that name it."""
+    j = Job(spark, tables_dir, "club_dossier")
+    return clubs.club_dossier(j.src.table("teams"), j.fixtures(), j.src.table("match_events"), j.topic())
+
+
+def match_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances of each outcome for the latest season's matches; their quality is logged."""
+    j = Job(spark, tables_dir, "match_forecast")
+    made = j.stage(forecast.match_forecast(j.fixtures()), "forecasts")
+    row = forecast.forecast_quality(made).first()
+    log.info("%s forecasts: loss %s, plain shares %s", row["matches"], row["loss"], row["plain_loss"])
+    return made.drop("plain")
+
+
+def dashboard_export_job(spark: SparkSession, tables_dir: str, destination: str | None = None) -> DataFrame:
+    """Write the dashboard's tables to ``<destination>/<page>/<view>``; rows per view.
+
+    An earlier export there is replaced view by view and nothing else is
+    touched. Without a destination the tables go to the job's own folder.
+    Statistics that several views read are computed once.
+    """
+    j = Job(spark, tables_dir, "dashboard_export")
+    leagues, teams, players = (j.stage(df, name) for df, name in (
+        (j.league_stats(), "league_season_stats"), (j.team_stats(), "team_home_stats"),
+        (j.player_stats(), "player_stats")))
+    views = {
+        ("leagues", "goals_trend"): reports.goals_trend(leagues),
+        ("leagues", "team_ranking"): reports.team_ranking(teams),
+        ("leagues", "team_clusters"): clustering.team_clusters(teams),
+        ("leagues", "country_distribution"): reports.country_distribution(leagues),
+        ("tactics", "event_type_stats"): stats.event_type_stats(j.events()),
+        ("tactics", "player_ranking"): reports.player_ranking(players),
+        ("tactics", "player_clusters"): clustering.player_clusters(players),
+        ("press", "top_words"): reports.top_words(j.word_counts()),
+    }
+    root = destination or j.root
+    rows = [(page, view, write_table(df, table_path(root, page, view))) for (page, view), df in views.items()]
+    return spark.createDataFrame(rows, "page string, view string, rows bigint")
+
+
 # -- feed merge and partitioned fixtures ---------------------------------------------
 
 def match_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

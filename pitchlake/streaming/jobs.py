@@ -32,7 +32,7 @@ from pitchlake.functions.aggregates import mean_parts, round_mean_of_parts
 from pitchlake.operators import cleaning, press, stats, upsert
 from pitchlake.schemas import ARTICLES, MATCH_DATABASE, MATCH_EVENTS, MATCH_FEED, SILVER_FIXTURES
 from pitchlake.sources.lake import (
-    list_children, path_exists, read_table, remove_path, write_table,
+    list_children, path_exists, read_marker, read_table, remove_path, write_marker, write_table,
 )
 
 
@@ -60,21 +60,50 @@ def _replace_each_batch(result: DataFrame, target: str, finish: Callable[[DataFr
     """Publish ``finish`` of the complete aggregate as a new version after every batch.
 
     Readers take the latest committed version (``latest_version``), so they
-    never see a half-written table; a replayed batch rewrites its own
-    version. Versions this run wrote are removed once two newer ones exist.
+    never see a half-written table; a replayed batch rewrites its own version.
     """
-    written: list[int] = []
+    versions = _Versions(result.sparkSession, target, checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(finish(batch), _version_path(target, batch_id))
-        if batch_id not in written:
-            written.append(batch_id)
-        while len(written) > 2:
-            remove_path(batch.sparkSession, _version_path(target, written.pop(0)))
+        versions.write(finish(batch), batch_id)
     return _start(result.writeStream.outputMode("complete").foreachBatch(publish),
                   checkpoint, processing_time)
 
 
+class OtherStream(ValueError):
+    """Raised when a table's versions belong to a stream with another checkpoint."""
+
+
+class _Versions:
+    """Writes a table's versions, one per batch, and removes those of this run but the last two.
+
+    A new checkpoint numbers its batches from 0 again, so readers would go on
+    taking the versions of the old one. A table therefore remembers the
+    checkpoint it belongs to and refuses any other.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, checkpoint: str):
+        self.spark, self.target = spark, target
+        self.written: list[int] = []
+        owner = read_marker(spark, f"{target}/_checkpoint")
+        if owner is None and (path_exists(spark, checkpoint) or not _versions(spark, target)):
+            write_marker(spark, f"{target}/_checkpoint", checkpoint)
+        elif owner != checkpoint:
+            raise OtherStream(f"{target} belongs to the stream with checkpoint {owner}")
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The latest version of an earlier batch."""
+        earlier = [v for v in _versions(self.spark, self.target) if v < batch_id]
+        return read_table(self.spark, _version_path(self.target, earlier[-1])) if earlier else None
+
+    def write(self, table: DataFrame, batch_id: int) -> None:
+        write_table(table, _version_path(self.target, batch_id))
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > 2:
+            remove_path(self.spark, _version_path(self.target, self.written.pop(0)))
+
+
 # -- silver appends -----------------------------------------------------------------
 
 def flatten_events_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -159,11 +188,7 @@ def league_season_stats_stream(spark: SparkSession, source: str, leagues: DataFr
             round_mean_of_parts(F.col("home_goals"), n, 0).alias("avg_home_goals"),
             round_mean_of_parts(F.col("away_goals"), n, 0).alias("avg_away_goals"),
             F.col("goals").cast("bigint").alias("total_goals"))
-        lnames = leagues.select(F.col("id").alias("league_id"), F.col("name").alias("league"))
-        cnames = countries.select(F.col("id").alias("country_id"), F.col("name").alias("country"))
-        return (agg.join(lnames, "league_id", "left").join(cnames, "country_id", "left")
-                .select("country_id", "league_id", "season", "matches", "avg_goals",
-                        "avg_home_goals", "avg_away_goals", "total_goals", "league", "country"))
+        return stats.with_league_names(agg, leagues, countries)
     return _replace_each_batch(state, target, finish, checkpoint, processing_time)
 
 
@@ -175,28 +200,9 @@ def league_standings_stream(spark: SparkSession, source: str, target: str, check
     State holds each club's results and goals per season and league; the
     positions are ranked when the table is written.
     """
-    from pyspark.sql import Window
     matches = arriving(spark, source, MATCH_DATABASE, max_files_per_trigger)
-    res = stats.club_results(cleaning.clean_fixtures(matches))
-    gf, ga = F.col("goals_for"), F.col("goals_against")
-    state = res.groupBy("season", "league_id", "team_id").agg(
-        F.count(F.lit(1)).alias("played"),
-        F.count_if(gf > ga).alias("won"), F.count_if(gf == ga).alias("drawn"),
-        F.count_if(gf < ga).alias("lost"),
-        F.sum(gf).cast("bigint").alias("goals_for"),
-        F.sum(ga).cast("bigint").alias("goals_against"))
-
-    def finish(df: DataFrame) -> DataFrame:
-        table = df.withColumns({
-            "goal_difference": F.col("goals_for") - F.col("goals_against"),
-            "points": F.col("won") * 3 + F.col("drawn"),
-        })
-        order = Window.partitionBy("season", "league_id").orderBy(
-            F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("team_id"))
-        return table.withColumn("position", F.row_number().over(order).cast("int")).select(
-            "season", "league_id", "position", "team_id", "played", "won", "drawn", "lost",
-            "goals_for", "goals_against", "goal_difference", "points")
-    return _replace_each_batch(state, target, finish, checkpoint, processing_time)
+    state = stats.club_points(cleaning.clean_fixtures(matches))
+    return _replace_each_batch(state, target, stats.rank_clubs, checkpoint, processing_time)
 
 
 def word_frequencies_stream(spark: SparkSession, source: str, stop_words: DataFrame,
@@ -219,19 +225,19 @@ def press_mentions_stream(spark: SparkSession, source: str, aliases: DataFrame,
     """Keep per-alias mention counts current as articles arrive; zero counts kept.
 
     Each micro-batch is counted by the batch operator (one pass over the
-    batch's articles, alias list size-checked before it is broadcast) and
-    added to the previous version of the table, giving the batch's version.
+    batch's articles) and added to the previous version of the table, giving
+    the batch's version.
     """
     articles = arriving(spark, source, ARTICLES, max_files_per_trigger)
+    versions = _Versions(spark, target, checkpoint)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = press.press_mentions(cleaning.topic_news(batch), aliases)
-        earlier = [v for v in _versions(spark, target) if v < batch_id]
-        if earlier:
-            prev = read_table(spark, _version_path(target, earlier[-1]))
+        prev = versions.before(batch_id)
+        if prev is not None:
             counts = (counts.unionByName(prev).groupBy("alias")
                       .agg(F.sum("mentions").cast("bigint").alias("mentions")))
-        write_table(counts, _version_path(target, batch_id))
+        versions.write(counts, batch_id)
     return _start(articles.writeStream.foreachBatch(add), checkpoint, processing_time)
 
 
@@ -271,10 +277,8 @@ def feed_upsert_stream(spark: SparkSession, source: str, target: str, checkpoint
                        processing_time: str | None = None) -> StreamingQuery:
     """Merge each micro-batch of feed deliveries into the current matches table."""
     feed = arriving(spark, source, MATCH_FEED, max_files_per_trigger)
+    versions = _Versions(spark, target, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, target) if v < batch_id]
-        current = read_table(spark, _version_path(target, earlier[-1])) if earlier else None
-        merged = upsert.merge_deliveries(current, batch)
-        write_table(merged, _version_path(target, batch_id))
+        versions.write(upsert.merge_deliveries(versions.before(batch_id), batch), batch_id)
     return _start(feed.writeStream.foreachBatch(merge), checkpoint, processing_time)

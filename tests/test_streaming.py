@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.operators import cleaning, press, stats, upsert
@@ -104,3 +105,16 @@ def test_stream_keeps_its_last_two_versions(spark, odd):
     assert len(streams._versions(spark, f"{root}/target")) == 2
     got = streams.latest_version(spark, f"{root}/target")
     assert _rows(got) == _rows(stats.event_type_stats(cleaning.flatten_events(events)))
+
+
+def test_feed_merge_keeps_two_versions_and_its_checkpoint(spark, odd):
+    feed = SourceFolder(spark, odd).table("match_feed")
+    root = tempfile.mkdtemp(prefix="pitchlake-stream-")
+    landing, target = f"{root}/landing", f"{root}/target"
+    feed.repartition(5).write.parquet(landing)
+    streams.feed_upsert_stream(spark, landing, target, f"{root}/ck", 1)
+    assert len(streams._versions(spark, target)) == 2
+    with pytest.raises(streams.OtherStream):  # its batches would start at 0 below the versions there
+        streams.feed_upsert_stream(spark, landing, target, f"{root}/other", 1)
+    got = streams.current_matches(spark, target).select(*upsert.CURRENT_COLUMNS)
+    assert _rows(got) == _rows(upsert.merge_deliveries(None, feed))

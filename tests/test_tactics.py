@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from pitchlake.operators import tactics
 
 FIXTURES = ("id long, match_api_id long, home_team_api_id long, away_team_api_id long, "
@@ -52,3 +54,16 @@ def test_passes_follow_the_teams_own_events(spark):
     assert [tuple(r) for r in tactics.pass_network(events).collect()] == [
         (1, "Reds", "Ana", "Cleo", 1)]
     assert tactics.pass_network(events.limit(0)).count() == 0
+
+
+def test_pass_hubs_solve_the_equations(spark):
+    rows = [(1, "Reds", "Ana", "Cleo", 2), (2, "Reds", "Ana", "Cleo", 1), (1, "Reds", "Cleo", "Ana", 1),
+            (1, "Reds", "Cleo", "Dee", 3),                         # Dee passes to nobody
+            (1, "Blues", "Ana", "Bo", 5)]
+    network = spark.createDataFrame(rows, "match_id long, team string, passer string, receiver string, passes long")
+    got = {(r["team"], r["player"]): r["score"] for r in tactics.pass_hubs(network).collect()}
+    handed = np.array([[0, 1, 0], [1 / 4, 0, 3 / 4], [1 / 3] * 3])  # from Ana, Cleo, Dee
+    reds = np.linalg.solve(np.eye(3) - 0.85 * handed.T, np.full(3, 0.05))
+    np.testing.assert_allclose([got["Reds", p] for p in ("Ana", "Cleo", "Dee")], reds, rtol=1e-9)
+    assert got["Blues", "Bo"] > got["Blues", "Ana"] and len(got) == 5
+    assert tactics.pass_hubs(network.limit(0)).count() == 0
