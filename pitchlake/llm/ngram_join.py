@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.common import key_groups, stage, text_slices
+from pitchlake.llm.common import key_groups, look_up, stage, text_slices
 from pitchlake.llm.components import connected_components
 from pitchlake.llm.hashing import mix, shingle_sets
 
@@ -223,18 +223,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     clusters = stage(candidate_groups(described, percent), "clusters")
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    members = (described.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(clusters, "key")
-               .join(blocks, "cluster").withColumn("own", own)
+    firsts = described.groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    members = (look_up(clusters, blocks, "cluster").join(firsts, "key")
+               .withColumnRenamed("first_id", "doc_id").withColumn("own", own)
                .select("doc_id", "cluster", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
                .select("doc_id", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").select("block", "text")
     links = texts.repartition("block").sortWithinPartitions("block").mapInArrow(
         _link_blocks(size, percent), "a bigint, b bigint")
     roots = connected_components(links).withColumnRenamed("node", "key")
-    rooted = (described.select("doc_id", "n", "key").join(roots, "key", "left")
-              .select("doc_id", "n", F.coalesce("root", "key").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("least"))
-    return rooted.join(least, "root").select(
+    least = roots.join(firsts, "key").groupBy("root").agg(F.min("first_id").alias("least"))
+    linked = look_up(roots, least, "root").select("key", "least")
+    ids = firsts.join(linked, "key", "left").select("key", F.coalesce("least", "first_id").alias("least"))
+    return look_up(described.select("doc_id", "n", "key"), ids, "key").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
