@@ -27,24 +27,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """``rows`` with the other columns of ``table`` for their ``key``, null where it has none.
-
-    ``table`` has each key once. Keys that hold more than a thousandth of the
-    rows are fewer than 1000, so these are broadcast and their rows stay
-    spread out, instead of meeting in one task.
-    """
-    total = rows.count()
-    often = rows.groupBy(key).count().where(F.col("count") * 1000 > total).select(key)
-    values = [c for c in table.columns if c != key]
-    hot = table.join(F.broadcast(often), key).select(key, F.struct(*values).alias("_hot"))
-    place = F.when(F.col("_hot").isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns))
-    found = rows.join(F.broadcast(hot), key, "left").withColumn("_place", place)
-    return found.join(table.withColumnRenamed(key, "_place"), "_place", "left").select(
-        *rows.columns, *(F.when(F.col("_hot").isNull(), F.col(v)).otherwise(F.col("_hot")[v]).alias(v)
-                         for v in values))
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or with underscores before it as long as a column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
