@@ -53,21 +53,32 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _rest(start: int, end: int, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` that no known span covers."""
+    parts = []
+    for a, _, b in known[:bisect_right(known, (end,))]:
+        if b > start:
+            parts.append((start, a))
+            start = b
+    return [(a, b) for a, b in (*parts, (start, end)) if a < b]
+
+
 def random_spans(text: str, known: list[tuple[int, int, int]], count: Callable[[str], int],
                  most: float) -> list[tuple[int, int, int]]:
-    """Strings with at most ``most`` characters per token that no known span touches."""
+    """Strings with at most ``most`` characters per token, outside the known spans."""
     found = []
     for m in _LONG.finditer(text):
         s = m[0]
         if s.isalpha() and (s[1:].islower() or s.isupper()):
             continue
-        at = bisect_right(known, (m.end(),))
-        if any(end > m.start() for _, _, end in known[:at]):
-            continue
-        if _DIGEST.fullmatch(s) or _IDENTIFIER.fullmatch(s):
-            continue
-        if len(s) <= most * count(s):
-            found.append((m.start(), 3, m.end()))
+        for start, end in _rest(m.start(), m.end(), known) if known else (m.span(),):
+            s = text[start:end]
+            # What joins a part to the known span before it belongs to no digest or identifier.
+            name = s if (start, end) == m.span() else s.strip("/_=+-")
+            if len(s) < 16 or _DIGEST.fullmatch(name) or _IDENTIFIER.fullmatch(name):
+                continue
+            if len(s) <= most * count(s):
+                found.append((start, 3, end))
     return found
 
 
