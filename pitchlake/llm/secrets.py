@@ -32,9 +32,10 @@ _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Hex digests by length (MD5, SHA-1, SHA-2) and UUIDs.
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                      r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.IGNORECASE)
-#: Words or numbers joined by one kind of separator or by capitals, as in names and paths.
-_IDENTIFIER = re.compile(r"(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)(?:[/_=+-]+(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+))*[/_=+-]*"
-                         r"|(?:[A-Za-z]?[a-z]{2,})+[0-9]{0,4}")
+#: Words or numbers joined by separators, or words joined by capitals, as in names and paths. Each
+#: string splits in one way only, so the test takes time in proportion to its length.
+_IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[/_=+-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[/_=+-]*"
+                         r"|(?=[A-Za-z])(?:[a-z]{2,})?(?:[A-Z][a-z]{2,})*[0-9]{0,4}")
 
 
 def load_ranks(path: str) -> tiktoken.Encoding:
