@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
-    contamination, language, ngram_join, pieces, quality, reputation, seating, secrets, sharding,
+    alignment, contamination, language, ngram_join, pieces, quality, reputation, seating, secrets, sharding,
     token_store)
 
 #: The hand-kept list of the URL filter.
@@ -86,6 +86,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_groups(table(spark, folder, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer's tokens line up in every document."""
+    return alignment.report(table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                            _tokenizer("piece_bpe_32k.model"))
+
+
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score under a model of the corpus's words; a seventh is held out of training."""
     docs = table(spark, folder, "documents")
