@@ -8,6 +8,7 @@ the written rows, so counting never re-runs the plan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,6 +93,15 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a marker that appears whole or not at all; fails if there is one already."""
+    fs, p = _hadoop(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_marker(spark, draft, text)
+    if fs.exists(p) or not fs.rename(_hadoop(spark, draft)[1], p):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Text of a marker file, or None when it does not exist."""
     fs, p = _hadoop(spark, path)
