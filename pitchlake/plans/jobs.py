@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import sort_columns
 from pitchlake.operators import (
-    cleaning, clubs, clustering, forecast, press, quality, reports, stats, tactics, upsert,
+    cleaning, clubs, clustering, forecast, press, quality, reports, similarity, stats, tactics, upsert,
 )
 from pitchlake.plans.inputs import SourceFolder
 from pitchlake.plans.lake import LAYERS, LakeRun
@@ -434,6 +434,13 @@ def pass_hubs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tactics.pass_hubs(pass_network_job(spark, tables_dir))
 
 
+def similar_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every player, the five others with the most similar mix of actions."""
+    j = Job(spark, tables_dir, "similar_players")
+    mixes = similarity.action_mixes(stats.player_event_stats(j.events()))
+    return similarity.similar_players(j.stage(mixes, "action_mixes"))
+
+
 # -- across sources ----------------------------------------------------------------------
 
 def club_dossier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
