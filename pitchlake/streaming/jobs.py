@@ -34,6 +34,9 @@ from pitchlake.schemas import ARTICLES, MATCH_DATABASE, MATCH_EVENTS, MATCH_FEED
 from pitchlake.sources.lake import (
     list_children, path_exists, read_marker, read_table, remove_path, write_marker, write_table,
 )
+from pitchlake.streaming.compaction import merge_small_files, read_merged
+
+FIXTURE_PARTITIONS = ("year", "month")
 
 
 def arriving(spark: SparkSession, folder: str, schema: StructType,
@@ -124,13 +127,18 @@ def clean_fixtures_stream(spark: SparkSession, source: str, target: str, checkpo
     """
     matches = arriving(spark, source, MATCH_DATABASE, max_files_per_trigger)
     writer = (cleaning.clean_fixtures(matches).writeStream.format("parquet")
-              .outputMode("append").partitionBy("year", "month"))
+              .outputMode("append").partitionBy(*FIXTURE_PARTITIONS))
     return _start(writer, checkpoint, processing_time, target)
 
 
 def read_fixtures(spark: SparkSession, target: str) -> DataFrame:
-    """Committed rows of the streamed silver fixtures table."""
-    return read_table(spark, target, SILVER_FIXTURES).select(*cleaning.FIXTURE_COLUMNS)
+    """Committed rows of the streamed silver fixtures table, from merged files where there are some."""
+    return read_merged(spark, target, SILVER_FIXTURES, FIXTURE_PARTITIONS).select(*cleaning.FIXTURE_COLUMNS)
+
+
+def compact_fixtures(spark: SparkSession, target: str) -> DataFrame:
+    """Merge the small files of each month of the streamed fixtures; rows and files per month."""
+    return merge_small_files(spark, target, SILVER_FIXTURES, FIXTURE_PARTITIONS)
 
 
 # -- gold statistics ----------------------------------------------------------------
