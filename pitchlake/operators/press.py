@@ -5,7 +5,7 @@ containing an alias) become an equi-join: an alias is keyed by the first
 characters of its longest word, a text gives the distinct runs of that length
 in its distinct words, and only texts and aliases that share a key are tested
 with ``contains``. The work grows with the text's length, whatever the number
-of aliases, and Spark chooses how to join by the tables' sizes.
+of aliases; unless there are very many, no text is written or shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ NEWS_ARTICLE_COLUMNS = ["title", "content", "author", "source", "publish_time"]
 MIN_WORD_LENGTH = 4
 # Characters of an alias that make its key.
 GRAM = 4
+# Bytes of aliases that are sent to every task.
+BROADCAST = 8 << 20
 
 
 def _words(text: Column | str) -> Column:
@@ -35,26 +37,30 @@ def _contains_pairs(hay: DataFrame, text: str, needles: DataFrame, needle: str)
     """All (hay row, needle row) pairs where ``hay[text]`` contains ``needles[needle]``.
 
     Returns the columns of both sides. Row multiplicity of ``hay`` is kept.
+    Needles of up to ``BROADCAST`` bytes go to every task, so each text is
+    tested where it is read. More are joined on their keys first, and only
+    texts with a shared key are looked up again.
     """
-    # Row ids are fixed in a reliable checkpoint before both uses: recomputing
-    # a lost shuffle output may reorder rows and so renumber them.
-    shared_dir(hay.sparkSession)
-    keyed = hay.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     longest = F.array_max(F.transform(_words(needle), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
     keys = needles.withColumn("_gram", F.substring(longest["w"], 1, GRAM))
-    lengths = {r[0] for r in keys.select(F.length("_gram")).distinct().collect()} - {None}  # 0 to GRAM
-    pairs = hay.sparkSession.createDataFrame([], keyed.drop("_row").join(needles).schema)
-    if lengths - {0}:
-        runs = lambda w, n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - n + 1, F.lit(1))),
-                                        lambda i: F.substring(w, i, n))
-        grams = F.array_distinct(F.flatten(F.transform(_words(text), lambda w: F.concat(
-            *(runs(w, F.lit(n)) for n in sorted(lengths - {0}))))))
-        hits = keyed.select("_row", F.explode(grams).alias("_gram")).join(keys.where("_gram != ''"), "_gram")
-        pairs = hits.join(keyed, "_row").select(*hay.columns, *needles.columns)
-    if 0 in lengths:  # needles of white space alone have no key
-        blank = keyed.join(keys.where("_gram = ''"), F.col(text).contains(F.col(needle)))
-        pairs = pairs.union(blank.select(*hay.columns, *needles.columns))
-    return pairs.filter(F.col(text).contains(F.col(needle)))
+    known = keys.agg(F.collect_set(F.length("_gram")).alias("lengths"),  # 0 to GRAM
+                     F.coalesce(F.sum(F.octet_length(needle) + F.lit(100)), F.lit(0)).alias("bytes")).first()
+    lengths, few = set(known["lengths"]), known["bytes"] <= BROADCAST
+    runs = lambda w, n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - n + 1, F.lit(1))),
+                                    lambda i: F.substring(w, i, n))
+    # A needle of white space alone has the empty key, which every text gets if there is one.
+    grams = F.array_distinct(F.concat(F.array(F.lit("")) if 0 in lengths else F.array().cast("array<string>"), F.flatten(
+        F.transform(_words(text), lambda w: F.concat(*(runs(w, F.lit(n)) for n in sorted(lengths - {0})))))
+        if lengths - {0} else F.array().cast("array<string>")))
+    if few:
+        pairs = hay.withColumn("_gram", F.explode(grams)).join(F.broadcast(keys), "_gram")
+    else:
+        # Row ids are fixed in a reliable checkpoint before both uses: recomputing
+        # a lost shuffle output may reorder rows and so renumber them.
+        shared_dir(hay.sparkSession)
+        keyed = hay.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+        pairs = keyed.select("_row", F.explode(grams).alias("_gram")).join(keys, "_gram").join(keyed, "_row")
+    return pairs.select(*hay.columns, *needles.columns).filter(F.col(text).contains(F.col(needle)))
 
 
 def _alias_needles(aliases: DataFrame, fold: bool = False) -> DataFrame:

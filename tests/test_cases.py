@@ -165,8 +165,10 @@ def test_fixture_rollups_equal_direct_aggregates(spark, odd):
             sorted(map(tuple, direct.collect()), key=str)
 
 
-def test_gram_join_handles_short_and_empty_needles(spark):
+@pytest.mark.parametrize("most", [8 << 20, 0])
+def test_gram_join_handles_short_and_empty_needles(spark, monkeypatch, most):
     from pitchlake.operators.press import _contains_pairs
+    monkeypatch.setattr(press, "BROADCAST", most)  # few needles, or too many to send to every task
     # made-up texts and needles, including repeated rows and needles of every length
     texts = ["abcde", "xyz", "", "ab", "abcde", None]
     needles = ["a", "cd", "bcd", "zz", "", "xyz", "abcdef"]

@@ -29,12 +29,14 @@ def test_no_python_udfs_in_batch_jobs(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_press_mentions_scans_the_corpus_once(spark, sf001):
+def test_press_mentions_test_each_text_where_it_is_read(spark, sf001):
     src = SourceFolder(spark, sf001)
     plan = plan_text(press.press_mentions(cleaning.topic_news(src.table("articles")),
-                                          src.table("press_aliases")))
-    assert plan.count("articles.parquet") <= 1
+                                          src.table("press_aliases")), "simple")
+    assert plan.count("articles.parquet") == 1 and "ExistingRDD" not in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+    before_join = plan.split("BroadcastHashJoin [_gram")[1].split("BroadcastExchange")[0]
+    assert "articles.parquet" in before_join and "Exchange" not in before_join
 
 
 def test_word_counts_aggregate_before_shuffle(spark, sf001):
