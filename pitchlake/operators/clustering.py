@@ -32,18 +32,25 @@ TEAM_TIERS = ("top", "middle", "weak")
 PLAYER_TIERS = ("high", "middle", "low")
 # Rows in a partition of the layout for fitting, which depends on the rows alone.
 FIT_ROWS = 200_000
+# Share of a total distance that the order of adding it up may change.
+ROUNDING = 1e-12
 # Decimals of a feature that the moments keep; the features are counts and two-decimal means.
 FEATURE_SCALE = 6
 
 
-def standardize(df: DataFrame, features: Sequence[str], prefix: str = "z_") -> DataFrame:
+def standardize(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``z_<f> = (f - mean) / s`` for each feature, s the sample standard deviation.
 
     A feature with s = 0, or with a single row, scores 0 everywhere. The
     moments come from exact decimal sums, so they are the same for any order
     and partitioning of the rows.
     """
-    aggs = []
+    return _standardize(df, features, "z_")[0]
+
+
+def _standardize(df: DataFrame, features: Sequence[str], prefix: str) -> tuple[DataFrame, int]:
+    """The standardized rows and their number."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for f in features:
         units = scaled_units(f, FEATURE_SCALE)
         aggs += [F.count(units).alias(f"n_{f}"), F.sum(units).alias(f"sum_{f}"), F.sum(units * units).alias(f"squares_{f}")]
@@ -58,7 +65,7 @@ def standardize(df: DataFrame, features: Sequence[str], prefix: str = "z_") -> D
             cols[f"{prefix}{f}"] = F.lit(0.0)
         else:
             cols[f"{prefix}{f}"] = (F.col(f).cast("double") - F.lit(mean)) / F.lit(sd)
-    return df.withColumns(cols)
+    return df.withColumns(cols), moments["rows"]
 
 
 def _sq_dist(coords: Sequence[str], centre: Sequence[float]) -> Column:
@@ -93,15 +100,18 @@ class LloydResult:
     labelled: DataFrame          # input rows plus ``cluster``
     centres: list[list[float]]   # final centre coordinates by cluster index
     rounds: int
+    nearest_to: list[list[float]]  # the centres that the rows were assigned by
+    used: list[int]              # clusters with rows
 
 
 def _round_stats(df: DataFrame, coords, prev, cur):
-    """One pass: per new cluster, size and coordinate means; rows whose cluster moved."""
-    a_cur = nearest(coords, cur)["cluster"]
+    """One pass: per new cluster, size, coordinate means and total distance; rows whose cluster moved."""
+    best = nearest(coords, cur)
+    a_cur = best["cluster"]
     changed = (nearest(coords, prev)["cluster"] != a_cur) if prev is not None else F.lit(True)
-    rows = (df.select(a_cur.alias("c"), changed.alias("moved"), *coords)
+    rows = (df.select(a_cur.alias("c"), best["d2"].alias("d2"), changed.alias("moved"), *coords)
             .groupBy("c").agg(F.count(F.lit(1)).alias("n"),
-                              F.count_if("moved").alias("moved"),
+                              F.count_if("moved").alias("moved"), F.sum("d2").alias("distance"),
                               *[F.avg(x).alias(x) for x in coords])
             .collect())
     return {r["c"]: r for r in rows}
@@ -116,20 +126,27 @@ def lloyd(df: DataFrame, coords: Sequence[str], start: Sequence[Sequence[float]]
     with no rows stays, unless ``reseed_empty`` moves it onto the row
     farthest from its own centre. Stops after a round whose assignment equals
     the previous one, or after ``max_rounds`` unless that is None. One aggregation job per round.
+
+    Each round lowers the rows' total distance to their centres. Once it no
+    longer falls, rows only move between centres they are equally far from, and
+    it stops too. As there are finitely many assignments, it always ends.
     """
     centres = [list(map(float, c)) for c in start]
     prev = None
     rounds = 0
     means = None
+    least = math.inf
     while max_rounds is None or rounds < max_rounds:
         stats = _round_stats(df, coords, prev, centres)
         rounds += 1
         moved = sum(r["moved"] for r in stats.values())
         means = [[float(stats[i][x]) for x in coords] if i in stats else list(centres[i])
                  for i in range(len(centres))]
-        if prev is not None and moved == 0:
+        distance = sum(r["distance"] for r in stats.values())
+        if prev is not None and (moved == 0 or distance >= least * (1 - ROUNDING)):
             labelled_by = centres
             break
+        least = distance
         if reseed_empty and len(stats) < len(centres):
             means = _reseed(df, coords, means, stats)
         prev, centres = centres, means
@@ -138,7 +155,7 @@ def lloyd(df: DataFrame, coords: Sequence[str], start: Sequence[Sequence[float]]
         # previous centres and moved them to ``centres``
         labelled_by, means = (prev if prev is not None else centres), centres
     labelled = df.withColumn("cluster", nearest(coords, labelled_by)["cluster"].cast("int"))
-    return LloydResult(labelled, means, rounds)
+    return LloydResult(labelled, means, rounds, labelled_by, sorted(stats))
 
 
 def _reseed(df, coords, centres, stats):
@@ -217,14 +234,13 @@ def fit_clusters(df: DataFrame, keys: Sequence[str], features: Sequence[str], ra
     most k distinct points each point is a cluster of its own.
     """
     coords = [f"z_{f}" for f in features]
-    scaled = standardize(df, features)
-    partitions = -(-max(1, df.count()) // FIT_ROWS)
-    points = (scaled.repartition(partitions, *keys).sortWithinPartitions(*keys)
-              .persist())
+    scaled, rows = _standardize(df, features, "z_")
+    partitions = -(-max(1, rows) // FIT_ROWS)
+    points = scaled.select(*keys, *coords).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         few = points.select(*coords).distinct().limit(k + 1).collect()
         if not few:
-            return Clustering(points.withColumn("cluster", F.lit(None).cast("int")), coords, [])
+            return Clustering(scaled.withColumn("cluster", F.lit(None).cast("int")), coords, [])
         if len(few) <= k:
             # at most k distinct points: each is its own cluster, the exact optimum
             start = [[float(r[c]) for c in coords] for r in sorted(few, key=tuple)]
@@ -235,14 +251,14 @@ def fit_clusters(df: DataFrame, keys: Sequence[str], features: Sequence[str], ra
             while len(start) < k:
                 start.append(list(start[-1]))
         result = lloyd(points, coords, start, max_rounds=None, reseed_empty=len(few) > k)
-        means = {r["cluster"]: r["m"] for r in result.labelled.groupBy("cluster")
-                 .agg(F.avg(rank_by).alias("m")).collect()}
-        order = sorted(means, key=lambda c: (-means[c], c))
-        renumber = {old: new for new, old in enumerate(order)}
-        mapping = F.create_map(*[x for o, n in renumber.items() for x in (F.lit(o), F.lit(n))])
-        labelled = result.labelled.withColumn("cluster", mapping[F.col("cluster")].cast("int"))
-        centres = [result.centres[old] for old in order]
-        return Clustering(labelled, coords, centres)
+        # Standardizing keeps the order of means.
+        measure = features.index(rank_by)
+        order = sorted(result.used, key=lambda c: (-result.centres[c][measure], c))
+        number = F.create_map(*[F.lit(x) for new, old in enumerate(order) for x in (old, new)])
+        # From the rows as they came: labelling them needs neither the layout nor its cache.
+        own = nearest(coords, result.nearest_to)["cluster"]
+        return Clustering(scaled.withColumn("cluster", number[own].cast("int")), coords,
+                          [result.centres[old] for old in order])
     finally:
         points.unpersist()
 

@@ -189,6 +189,18 @@ def test_lloyd_round_limit(spark, max_rounds):
         assert c == pytest.approx(e)
 
 
+def test_rows_between_two_centres_do_not_keep_it_going(spark):
+    third = 0.1 + 0.2  # sums of these depend on their order
+    rows = [(i, x) for i, x in enumerate([-third] * 50 + [0.0] * 51 + [third] * 50 + [-0.1] * 7 + [0.1] * 7)]
+    df = spark.createDataFrame(rows, "i int, x double").repartition(7)
+    for start in ([(-third,), (third,)], [(third,), (-third,)], [(-third,), (0.0,), (third,)]):
+        res = clustering.lloyd(df, ["x"], start, max_rounds=None, reseed_empty=True)
+        assert res.rounds < 10
+        labels = {r["i"]: r["cluster"] for r in res.labelled.collect()}
+        for i, x in rows:
+            assert abs(x - res.centres[labels[i]][0]) <= min(abs(x - c[0]) for c in res.centres) + 1e-9
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3])
 def test_few_points(spark, n):
     rows = [(f"p{i}", float(i), 0.0) for i in range(n)]
