@@ -91,20 +91,21 @@ def best_paths(links: DataFrame, branches: int) -> DataFrame:
     one = links.groupBy("tree", "id").agg(F.min(F.struct("parent", "score")).alias("m"))
     one = stage(one.select("tree", "id", "m.parent", F.coalesce("m.score", F.lit(0.0)).alias("score")), "chat-links")
     known = one.select("tree", F.col("id").alias("parent"), F.lit(True).alias("known"))
-    # up is the message that lies ``length`` steps ahead, null beyond the first.
-    state = stage(one.join(known, ["tree", "parent"], "left").select(
+    # up is the message that lies ``length`` steps ahead, null once the tree's first message is reached.
+    seen = stage(one.join(known, ["tree", "parent"], "left").select(
         "tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).cast("long").alias("length")), "chat-steps")
-    last = state.join(state.select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti").select("tree", "id")
-    steps, messages = [], state.count()
-    while 1 << len(steps) <= messages and not state.where("up is not null").isEmpty():
-        steps.append(state.where("up is not null").select("tree", "id", "up"))
-        ahead = state.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"),
-                             F.col("length").alias("further"))
-        state = stage(state.join(ahead, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")), "chat-steps")
+    last = seen.join(seen.select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti").select("tree", "id")
+    done, going, steps, messages = seen.where("up is null"), seen.where("up is not null"), [], seen.count()
+    while 1 << len(steps) <= messages and not going.isEmpty():
+        steps.append(going.select("tree", "id", "up"))
+        ahead = done.union(going).select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
+                                         F.col("score").alias("more"), F.col("length").alias("further"))
+        moved = stage(going.join(ahead, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("length") + F.col("further")).alias("length")), "chat-steps")
+        done, going = done.union(moved.where("up is null")), moved.where("up is not null")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("length")), F.desc("length"), "id"))
-    paths = (state.where("up is null").join(last, ["tree", "id"], "left_semi").withColumn("branch", rank)
+    paths = (done.join(last, ["tree", "id"], "left_semi").withColumn("branch", rank)
              .where(F.col("branch") <= branches).select("tree", "branch", "id", F.lit(0).cast("long").alias("at")))
     for k in reversed(range(len(steps))):
         both = F.array(F.struct("id", "at"), F.when(F.col("up").isNotNull(), F.struct(
