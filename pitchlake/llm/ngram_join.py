@@ -45,16 +45,19 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
 def gram_counts(docs: DataFrame, size: int) -> np.ndarray:
     """How often n-grams occur in the whole corpus, by bucket."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
+        total = np.zeros(COUNTERS, np.int64)
         for part in text_slices(batches, 1 << 20):
             sets = shingle_sets([t or "" for t in part.column(0).to_pylist()], size)
-            total += np.bincount(_bucket(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
-
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd
-    none = np.zeros(COUNTERS, np.uint32)
-    return parts.map(lambda r: np.frombuffer(r["counts"], np.uint32)).treeAggregate(
-        none, lambda a, b: a + b, lambda a, b: a + b, depth=3)
+            total += np.bincount(_bucket(np.concatenate(sets)), minlength=COUNTERS)
+        for start in range(0, COUNTERS, 1 << 16):
+            bucket = start + np.flatnonzero(total[start:start + (1 << 16)])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(total[bucket])], ["bucket", "n"])
+
+    sums = (docs.select("text").mapInArrow(count, "bucket int, n bigint").groupBy("bucket")
+            .agg(F.sum("n").alias("n")).toArrow())  # at most COUNTERS rows
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[np.asarray(sums["bucket"])] = np.minimum(np.asarray(sums["n"]), 0xFFFFFFFF)
+    return counts
 
 
 def _first(n, percent: int):
