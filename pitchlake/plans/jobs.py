@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import sort_columns
 from pitchlake.operators import (
-    cleaning, clubs, clustering, forecast, press, quality, reports, similarity, stats, tactics, upsert,
+    cleaning, clubs, clustering, forecast, press, quality, reports, similarity, stats, tactics, topics, upsert,
 )
 from pitchlake.plans.inputs import SourceFolder
 from pitchlake.plans.lake import LAYERS, LakeRun
@@ -236,6 +236,12 @@ def top_words_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return press.top_words_approx(press.news_articles(j.topic()), j.src.table("stop_words"))
 
 
+def press_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The themes of the topic articles: typical words and share of each."""
+    j = Job(spark, tables_dir, "press_topics")
+    return topics.press_topics(j.stage(topics.article_words(j.topic()), "article_words"), j.src.table("stop_words"))
+
+
 # -- reports --------------------------------------------------------------------
 
 def goals_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
