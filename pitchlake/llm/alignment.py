@@ -13,7 +13,7 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +21,6 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
@@ -141,18 +140,20 @@ def align_texts(docs: DataFrame, first: str, second: str) -> DataFrame:
     """
     added = StructType.fromDDL(ALIGNED)
     docs = docs.drop(*added.names)
-    at, names = docs.columns.index("text"), [*docs.columns, *added.names]
-    types = to_arrow_schema(added).types
+    return docs.mapInArrow(_align(first, second), StructType([*docs.schema, *added]))
 
+
+def _align(first: str, second: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the aligned columns to record batches with a column text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
         align = Aligner(first, second)
         for part in text_slices(batches, 1 << 20):
-            made = align([t or "" for t in part.column(at).to_pylist()])
+            made = align([t or "" for t in part.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, *(m.cast(t) for m, t in zip(made, types, strict=True))], names)
+                [*part.columns, *made], [*part.schema.names, "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
-    return docs.mapInArrow(run, StructType([*docs.schema, *added]))
+    return run
 
 
 def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,17 +175,21 @@ class _Names(dict):
         return self.made[ids] if len(ids) else np.empty(0, object)
 
 
-def digest_groups(aligned: DataFrame) -> DataFrame:
+def digest_groups(docs: DataFrame, first: str, second: str) -> DataFrame:
     """Per document the numbers of tokens and groups, the groups' digest and the links.
 
     A link joins the two tokens that end a group: a_id << 32 | b_id. The digest
-    is that of ``a1,a2|b1;a3|b2,b3``, or empty without tokens.
+    is that of ``a1,a2|b1;a3|b2,b3``, or empty without tokens. Texts are
+    aligned in the same process, so their ids never leave it.
     """
+    align = _align(first, second)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         comma, bar, semicolon = map(_Names, ",|;")
-        for batch in batches:
+        for batch in align(batches):
             for part in text_slices([batch], 4 << 20):
-                (a, a_row), (b, b_row), (a_size, row), (b_size, _) = (_flat(part.column(k)) for k in range(1, 5))
+                (a, a_row), (b, b_row), (a_size, row), (b_size, _) = (
+                    _flat(part.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
                 a_end, b_end = np.cumsum(a_size, dtype=np.int64), np.cumsum(b_size, dtype=np.int64)
                 text = np.empty(len(a) + len(b), object)
                 # In the digest each group's first tokens precede its second ones.
@@ -202,7 +207,7 @@ def digest_groups(aligned: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(row.astype(np.int32)), pa.array(links))],
                     ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
-    return aligned.select(F.col("doc_id").cast("long"), "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>")
 
 
@@ -240,4 +245,4 @@ def weigh_links(digested: DataFrame) -> DataFrame:
 
 def report(docs: DataFrame, first: str, second: str) -> DataFrame:
     """One row per document: tokens, groups and links, how common the links are, and the groups' digest."""
-    return weigh_links(stage(digest_groups(align_texts(docs.select("doc_id", "text"), first, second)), "alignment"))
+    return weigh_links(stage(digest_groups(docs, first, second), "alignment"))

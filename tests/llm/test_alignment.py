@@ -95,3 +95,10 @@ def test_memory_may_start_anew(files, monkeypatch):
 
 def test_no_documents(spark, files):
     assert alignment.report(spark.createDataFrame([], "doc_id bigint, text string"), *files).count() == 0
+
+
+def test_aligned_columns(spark, files):
+    rows = spark.createDataFrame([(1, "Hello tokenizers", "old"), (2, None, "old")], "doc_id int, text string, a_ids string")
+    got = {r.doc_id: r for r in alignment.align_texts(rows, *files).collect()}
+    assert got[2].a_ids == got[2].b_sizes == [] and len(got[1].a_sizes) == len(got[1].b_sizes)
+    assert (sum(got[1].a_sizes), sum(got[1].b_sizes)) == (len(got[1].a_ids), len(got[1].b_ids))
