@@ -74,15 +74,19 @@ def _count_per_alias(pairs: DataFrame, aliases: DataFrame) -> DataFrame:
             .select("alias", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions")))
 
 
+def alias_pairs(news: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per article row and alias in its body, ignoring case: the alias and the article's other columns."""
+    bodies = news.withColumn("_body", F.lower(F.col("content"))).drop("content")
+    return _contains_pairs(bodies, "_body", _alias_needles(aliases), "_needle").drop("_body", "_needle")
+
+
 def press_mentions(news: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per alias, the number of article rows whose lower-cased body contains it.
 
     Case is ignored, accents are not; an alias inside a longer word counts.
     Aliases never mentioned get 0.
     """
-    bodies = news.select(F.lower(F.col("content")).alias("_body"))
-    pairs = _contains_pairs(bodies, "_body", _alias_needles(aliases), "_needle")
-    return _count_per_alias(pairs.select("alias"), aliases)
+    return _count_per_alias(alias_pairs(news.select("content"), aliases), aliases)
 
 
 def press_mentions_whole_words(news: DataFrame, aliases: DataFrame) -> DataFrame:

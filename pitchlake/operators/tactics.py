@@ -1,4 +1,4 @@
-"""Play within a match: who passes to whom, through whom, and who scored when.
+"""Play within a match: who passes to whom, through whom, who scored when, and a sheet for each side.
 
 Passes follow from the order of a team's own events, goals from the markup
 that match records carry.
@@ -11,7 +11,7 @@ from xml.etree import ElementTree
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -22,34 +22,63 @@ GOALS = ArrayType(StructType([StructField("minute", IntegerType()),
                               StructField("team_id", LongType())]))
 
 
-def pass_network(events: DataFrame) -> DataFrame:
-    """Completed passes between each two players of a team, per match.
+def _own_events(events: DataFrame, team: Column) -> DataFrame:
+    """Each team's events (type, player) with its next one in the same period as ``following``.
 
-    A pass is completed when the team's next event in the same period is
-    another player's ball receipt. Copies of an event (same id) count once;
-    events without a team name are left out. One shuffle by match, period and
-    team serves the removal of copies and the ordering.
+    Copies of an event (same id) count once; events without a team are left
+    out. One shuffle by match, period and team serves the removal of copies
+    and the ordering.
     """
     side = ["match_id", "period", "team"]
     played = (
-        events.where(F.col("team.name").isNotNull())
-        .select("match_id", "period", F.col("team.name").alias("team"), "index", "id",
+        events.where(team.isNotNull())
+        .select("match_id", "period", team.alias("team"), "index", "id",
                 F.col("type.name").alias("type"), F.col("player.name").alias("player"))
         .repartition(*side)
         .groupBy(*side, "index", "id")
         .agg(F.min(F.struct("type", "player")).alias("event"))
     )
     following = F.lead("event").over(Window.partitionBy(*side).orderBy("index", "id"))
+    return played.withColumn("following", following)
+
+
+#: A pass is completed when the team's next event is another player's ball receipt.
+COMPLETED = ("event.type = 'Pass' AND following.type = 'Ball Receipt*' "
+             "AND event.player != following.player")
+
+
+def pass_network(events: DataFrame) -> DataFrame:
+    """Completed passes between each two players of a team, per match; teams go by their names."""
     return (
-        played.withColumn("following", following)
-        .where((F.col("event.type") == "Pass") & (F.col("following.type") == "Ball Receipt*")
-               & (F.col("event.player") != F.col("following.player")))
+        _own_events(events, F.col("team.name")).where(COMPLETED)
         .groupBy("match_id", "team", F.col("event.player").alias("passer"),
                  F.col("following.player").alias("receiver"))
         .agg(F.count(F.lit(1)).alias("passes"))
     )
 
 
+def match_sheets(feed: DataFrame, events: DataFrame) -> DataFrame:
+    """Two rows per match, side home and away: score, shots, passing, pressing and possession.
+
+    Club and score come from the match's latest delivery. Possession is the
+    side's part of all passes, NULL without any. Events are counted per match
+    and team before they meet the matches.
+    """
+    latest = feed.groupBy("match_id").agg(
+        F.max_by(F.struct("home_team", "away_team", "home_score", "away_score"), "last_updated").alias("v"))
+    side = lambda s: F.struct(F.lit(s).alias("side"), F.col(f"v.{s}_team.{s}_team_id").alias("team_id"),
+                              F.col(f"v.{s}_team.{s}_team_name").alias("team"), F.col(f"v.{s}_score").alias("goals"))
+    sides = latest.select("match_id", F.inline(F.array(side("home"), side("away"))))
+    kind = F.col("event.type")
+    counts = {"shots": kind == "Shot", "passes": kind == "Pass", "completed": F.expr(COMPLETED), "pressures": kind == "Pressure"}
+    acted = (_own_events(events, F.col("team.id")).groupBy("match_id", F.col("team").alias("team_id"))
+             .agg(*(F.count_if(c).alias(n) for n, c in counts.items())))
+    both = F.sum("passes").over(Window.partitionBy("match_id"))
+    return (sides.join(acted, ["match_id", "team_id"], "left").na.fill(0, list(counts))
+            .select("match_id", "side", "team_id", "team", "goals", *counts,
+                    F.try_divide("passes", both).alias("possession")))
+
+
 def _hub_scores(passes: pd.DataFrame) -> pd.DataFrame:
     """The fixed point of handing scores on along one team's passes."""
     codes, players = pd.factorize(pd.concat([passes["passer"], passes["receiver"]]))
@@ -140,3 +169,29 @@ FROM ordered
 WHERE type = 'Pass' AND next_type = 'Ball Receipt*' AND player <> next_player
 GROUP BY ALL
 """
+
+MATCH_SHEETS_SQL = """
+WITH latest AS (
+    SELECT match_id, home_team, away_team, home_score, away_score FROM match_feed
+    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY last_updated DESC) = 1
+), sides AS (
+    SELECT match_id, 'home' AS side, home_team.home_team_id AS team_id,
+           home_team.home_team_name AS team, home_score AS goals FROM latest
+    UNION ALL SELECT match_id, 'away', away_team.away_team_id, away_team.away_team_name, away_score FROM latest
+), played AS (
+    SELECT DISTINCT match_id, period, team.id AS team_id, "index", id, type.name AS type, player.name AS player
+    FROM match_events
+), ordered AS (
+    SELECT *, lead(type) OVER w AS next_type, lead(player) OVER w AS next_player
+    FROM played WINDOW w AS (PARTITION BY match_id, period, team_id ORDER BY "index", id)
+), acted AS (
+    SELECT match_id, team_id, count_if(type = 'Shot') AS shots, count_if(type = 'Pass') AS passes,
+           count_if(type = 'Pass' AND next_type = 'Ball Receipt*' AND player <> next_player) AS completed,
+           count_if(type = 'Pressure') AS pressures
+    FROM ordered GROUP BY ALL
+)
+SELECT match_id, side, team_id, team, goals, coalesce(shots, 0) AS shots, coalesce(passes, 0) AS passes,
+       coalesce(completed, 0) AS completed, coalesce(pressures, 0) AS pressures,
+       passes / nullif(sum(passes) OVER (PARTITION BY match_id), 0) AS possession
+FROM sides LEFT JOIN acted USING (match_id, team_id)
+"""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import sort_columns
 from pitchlake.operators import (
-    cleaning, clubs, clustering, forecast, press, quality, reports, similarity, stats, tactics, topics, upsert,
+    cleaning, clubs, clustering, forecast, interest, possession, press, quality, reports, similarity, stats, tactics,
+    topics, upsert,
 )
 from pitchlake.plans.inputs import SourceFolder
 from pitchlake.plans.lake import LAYERS, LakeRun
@@ -440,6 +441,23 @@ def pass_hubs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tactics.pass_hubs(pass_network_job(spark, tables_dir))
 
 
+def match_sheets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and side: score, shots, passing, pressing and possession."""
+    src = SourceFolder(spark, tables_dir)
+    return tactics.match_sheets(src.table("match_feed"), src.table("match_events"))
+
+
+def zone_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that possession in each zone of the pitch leads to a shot."""
+    return possession.zone_values(SourceFolder(spark, tables_dir).table("match_events"))
+
+
+def shot_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of actions that often come before a shot, and how often they come without one."""
+    j = Job(spark, tables_dir, "shot_patterns")
+    return possession.shot_patterns(j.stage(possession.actions_before_shots(j.src.table("match_events")), "possessions"))
+
+
 def similar_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every player, the five others with the most similar mix of actions."""
     j = Job(spark, tables_dir, "similar_players")
@@ -455,6 +473,19 @@ def club_dossier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clubs.club_dossier(j.src.table("teams"), j.fixtures(), j.src.table("match_events"), j.topic())
 
 
+def press_echo_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match, the articles that name its clubs until their next matches."""
+    j = Job(spark, tables_dir, "press_echo")
+    return interest.press_echo(j.fixtures(), j.src.table("teams"), j.topic())
+
+
+def press_bursts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which the press used a word far more often than usual."""
+    j = Job(spark, tables_dir, "press_bursts")
+    news = j.stage(press.news_articles(j.topic()).select("content", "publish_time"), "news")
+    return interest.press_bursts(*interest.words_by_day(news, j.src.table("stop_words")))
+
+
 def match_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chances of each outcome for the latest season's matches; their quality is logged."""
     j = Job(spark, tables_dir, "match_forecast")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitchlake.operators import (
-    cleaning, clubs, clustering, press, quality, reports, stats, tactics, upsert,
+    cleaning, clubs, clustering, interest, press, quality, reports, stats, tactics, upsert,
 )
 from pitchlake.plans import jobs, lake
 from tests.conftest import assert_matches_sql
@@ -45,6 +45,8 @@ CASES = [
     (jobs.assigned_silhouette_job, clustering.ASSIGNED_SILHOUETTE_SQL),
     (jobs.team_kmeans_from_start_job, clustering.TEAM_KMEANS_FROM_START_SQL),
     (jobs.pass_network_job, tactics.PASS_NETWORK_SQL),
+    (jobs.match_sheets_job, tactics.MATCH_SHEETS_SQL),
+    (jobs.press_echo_job, interest.PRESS_ECHO_SQL),
     (jobs.club_dossier_job, clubs.CLUB_DOSSIER_SQL),
     (jobs.match_feed_upsert_job, upsert.MATCH_FEED_UPSERT_SQL),
 ]
