@@ -13,6 +13,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pitchlake.llm.alignment import byte_alphabet
 from pitchlake.llm.common import text_slices
 from pitchlake.session import run_root
 
@@ -28,12 +31,23 @@ from pitchlake.session import run_root
 SHARD_IDS = 1 << 20
 #: Bits between two stored counts of ones.
 BLOCK = 512
-#: Words that a Python worker remembers (about 200 bytes each) before its memory starts anew.
+#: Words that a Python worker remembers (about 200 bytes each) before it forgets all but the first quarter.
 REMEMBERED = 1_000_000
+#: First code point after the Latin letters that one code point each writes.
+LATIN_END = "\u0250"
+#: Marks that part from a letter or digit before them.
+MARKS = ".,;:!?$%&*#"
+#: How byte-level vocabularies spell each byte.
+SPELLED = {byte: char for char, byte in byte_alphabet().items()}
 SCHEMA = ("part int, shard int, n bigint, doc_ids binary, ends binary, "
           "planes array<binary>, ones array<binary>, zeros array<bigint>")
 
 
+def _narrow(bits: int) -> type:
+    """The smaller kind of number that holds ids of so many bits; planes are built and read faster with it."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of ids as bit-planes; ``zeros`` has the number of zeros in each."""
 
@@ -44,6 +58,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         bits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
+        ids = ids.astype(_narrow(bits))
         planes, ones, zeros = [], [], []
         for b in reversed(range(bits)):
             one = (ids >> b & 1).astype(bool)
@@ -103,28 +118,41 @@ class WaveletMatrix:
             i = a
         return i
 
+    def places(self, token: int) -> np.ndarray:
+        """Positions of all occurrences of ``token``, in order."""
+        low, high = self._range(token, self.n)
+        at = np.arange(low, high)
+        for level in reversed(range(len(self.planes) if high > low else 0)):
+            one = np.unpackbits(self.planes[level], count=self.n).view(bool)
+            bit = token >> (len(self.planes) - 1 - level) & 1
+            at = np.flatnonzero(one)[at - self.zeros[level]] if bit else np.flatnonzero(~one)[at]
+        return at
+
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.n, np.uint32)
+        kind = _narrow(len(self.planes))
+        out = np.zeros(self.n, kind)
         for level in reversed(range(len(self.planes))):
-            one = np.unpackbits(self.planes[level], count=self.n).astype(bool)
+            one = np.unpackbits(self.planes[level], count=self.n).view(bool)
+            out[self.zeros[level]:] |= kind(1 << (len(self.planes) - 1 - level))
             up = np.empty_like(out)
             up[~one], up[one] = out[:self.zeros[level]], out[self.zeros[level]:]
-            out = up | one.astype(np.uint32) << (len(self.planes) - 1 - level)
-        return out
+            out = up
+        return out.astype(np.uint32)
 
 
 class WordEncoder:
     """Encodes texts with a byte-pair tokenizer that never joins what white space parts.
 
-    The library sees each distinct word once. Words of letters alone go to it
-    many at a time, since each ends with a token that closes a word; a full
-    stop or comma after a letter or digit is a word of its own. Ids are kept
-    as bytes (little-endian, 32 bits each).
+    The library sees each distinct word once. Words of Latin letters need no
+    clean-up or splitting but lower case, so its merges are applied to them at once.
+    Other words of letters go to it many at a time, since each ends with a token
+    that closes a word; marks after a letter or digit are a word of their own. Ids are kept as bytes (little-endian, 32 bits each).
     """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
+        self.merges = self.library.model
         self.known: dict[str, bytes] = {}
         self.closes = np.zeros(self.library.get_vocab_size(), bool)
         self.closes[[i for t, i in self.library.get_vocab().items() if t.endswith("</w>")]] = True
@@ -133,10 +161,26 @@ class WordEncoder:
         return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        marked = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].isalnum() and w[-2:-1].isascii()}
-        stems = {w[:-1] for w in marked} | (words - marked) | {".", ","}
-        plain = [w for w in stems if w.isalpha()]
-        others = list(stems.difference(plain))
+        tokenize = self.merges.tokenize
+        marked, stems = [], set()
+        for w in words:
+            stem = w.rstrip(MARKS)
+            if stem and len(stem) < len(w) and stem[-1].lower().isalnum() and stem[-1] < LATIN_END:
+                mark = w[len(stem):]
+                marked.append((w, stem, mark))
+                stems.update((stem, mark))
+            else:
+                stems.add(w)
+        stems.difference_update([w for w in stems if w in self.known])
+        plain, others = [], []
+        for w in stems:
+            if not w.isalpha():
+                others.append(w)
+            elif w.isascii() or (max(w) < LATIN_END and w.lower().isalpha()):
+                ids = [t.id for t in tokenize(w.lower().encode().decode("latin-1").translate(SPELLED))]
+                self.known[w] = pack(f"<{len(ids)}I", *ids)
+            else:
+                plain.append(w)
         for low in range(0, len(plain), 256):
             part = plain[low:low + 256]
             ids = self._ids([" ".join(part)])[0]
@@ -149,14 +193,14 @@ class WordEncoder:
                 self.known[w] = data[4 * start:4 * end]
         for w, ids in zip(others, self._ids(others), strict=True):
             self.known[w] = ids.tobytes()
-        for w in marked:
-            self.known[w] = self.known[w[:-1]] + self.known[w[-1]]
+        for w, stem, mark in marked:
+            self.known[w] = self.known[stem] + self.known[mark]
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end``, and their numbers."""
         split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), REMEMBERED // 4))  # frequent words are met first
         new = set().union(*split).difference(self.known)  # looks words up; `-` would walk all known ones
         if new:
             self._learn(new)
@@ -205,29 +249,70 @@ def write_tokens(docs: DataFrame, tokenizer: str, end: int = 1, path: str | None
     return path
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per stored document: doc_id, start in the whole stream, n_tokens and ids_crc32."""
-    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in range(batch.num_rows):
-                row = batch.slice(r, 1).to_pylist()[0]
-                ids = WaveletMatrix(row["n"], row["planes"], row["ones"], row["zeros"]).ids().astype("<u4")
-                ends = np.frombuffer(row["ends"], np.int64)
-                starts = np.concatenate([[0], ends[:-1]])
-                crc = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]
-                keys = np.frombuffer(row["doc_ids"], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), row["part"], np.int32)), pa.array(np.full(len(keys), row["shard"], np.int32)),
-                     pa.array(keys), pa.array(starts), pa.array(ends - starts), pa.array(crc, pa.int64())],
-                    ["part", "shard", "doc_id", "at", "n_tokens", "ids_crc32"])
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, WaveletMatrix]]:
+    """Each stored shard's row and its matrix."""
+    for batch in batches:
+        for r in range(batch.num_rows):
+            row = batch.slice(r, 1).to_pylist()[0]
+            yield row, WaveletMatrix(row["n"], row["planes"], row["ones"], row["zeros"])
 
-    stored = spark.read.schema(SCHEMA).parquet(path)
+
+def _shard_starts(stored: DataFrame) -> DataFrame:
+    """Where each shard begins in the whole stream: part, shard, part_start and shard_start, to be added."""
     upto = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = (stored.groupBy("part").agg(F.sum("n").alias("n"))  # one row for each written file
              .select("part", upto(Window.orderBy("part")).alias("part_start")))
-    shards = (stored.select("part", "shard", "n")
+    return (stored.select("part", "shard", "n")
               .select("part", "shard", upto(Window.partitionBy("part").orderBy("shard")).alias("shard_start"))
               .join(parts, "part"))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row per stored document: doc_id, start in the whole stream, n_tokens and ids_crc32."""
+    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, matrix in _matrices(batches):
+            ids = matrix.ids().astype("<u4")
+            ends = np.frombuffer(row["ends"], np.int64)
+            starts = np.concatenate([[0], ends[:-1]])
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]
+            keys = np.frombuffer(row["doc_ids"], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys), row["part"], np.int32)), pa.array(np.full(len(keys), row["shard"], np.int32)),
+                 pa.array(keys), pa.array(starts), pa.array(ends - starts), pa.array(crc, pa.int64())],
+                ["part", "shard", "doc_id", "at", "n_tokens", "ids_crc32"])
+
+    stored = spark.read.schema(SCHEMA).parquet(path)
     read = stored.mapInArrow(documents, "part int, shard int, doc_id bigint, at bigint, n_tokens bigint, ids_crc32 bigint")
-    return read.join(shards, ["part", "shard"]).select(
+    return read.join(_shard_starts(stored), ["part", "shard"]).select(
         "doc_id", (F.col("part_start") + F.col("shard_start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """How often each of ``tokens`` occurs in the stored corpus (token, n), from the planes alone."""
+    wanted = sorted(set(tokens))
+
+    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(wanted), np.int64)
+        for _, matrix in _matrices(batches):
+            total += [matrix.count(t) for t in wanted]
+        yield pa.RecordBatch.from_arrays([pa.array(wanted, pa.int64()), pa.array(total)], ["token", "n"])
+
+    stored = spark.read.schema(SCHEMA).parquet(path)
+    return stored.mapInArrow(counts, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of ``token`` in the stored corpus: doc_id and position in the whole stream."""
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, matrix in _matrices(batches):
+            at = matrix.places(token)
+            doc = np.searchsorted(np.frombuffer(row["ends"], np.int64), at, side="right")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(at), row["part"], np.int32)), pa.array(np.full(len(at), row["shard"], np.int32)),
+                 pa.array(np.frombuffer(row["doc_ids"], np.int64)[doc]), pa.array(at, pa.int64())],
+                ["part", "shard", "doc_id", "at"])
+
+    stored = spark.read.schema(SCHEMA).parquet(path)
+    found = stored.mapInArrow(places, "part int, shard int, doc_id bigint, at bigint")
+    return found.join(_shard_starts(stored), ["part", "shard"]).select(
+        "doc_id", (F.col("part_start") + F.col("shard_start") + F.col("at")).alias("position"))
