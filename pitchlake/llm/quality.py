@@ -5,8 +5,9 @@ passages, mean word length). Quantile sketches of the measures are kept per
 language and source: counts of values in buckets that grow by a fixed ratio,
 so a sketch is a small table, two sketches merge by adding counts, and a
 quantile is off by at most that ratio. A document passes if each measure lies
-within its group's usual spread; a group of few documents is judged by its
-language's merged sketch, and a language of few by the sketch of all.
+within its group's usual spread. Each group's sketch also holds that of its
+language, and each language's that of all documents, with a fixed weight, so
+limits move gradually from the language's to the group's own as it grows.
 
 A null text has no words. Null languages and sources form groups of their own.
 """
@@ -105,50 +106,53 @@ def sketch_quartiles(sketch: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.max("total").alias("total"), reached(0.25).alias("low"), reached(0.75).alias("high")))
 
 
-def _limits(sketch: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-    """One row per key: the number of documents and the accepted range of each measure."""
+def with_wider(sketch: DataFrame, keys: list[str], weight: float) -> DataFrame:
+    """Each group's sketch with those of wider groups, by the first keys, added as ``weight`` documents in all.
+
+    The widest, of all documents, is added to that of each first key, and so on.
+    """
+    own = sketch.groupBy(*keys, "measure", "bucket").agg(F.sum("count").cast("double").alias("count"))
+    if not keys:
+        return own
+    wider = with_wider(sketch, keys[:-1], weight)
+    group = [F.col(k) for k in (*keys[:-1], "measure")]
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*group))
+    added = wider.select(*(F.col(k).alias(f"{k}_w") for k in (*keys[:-1], "measure")), "bucket", (weight * share).alias("count"))
+    same = F.col("measure") == F.col("measure_w")
+    for k in keys[:-1]:
+        same = same & F.col(k).eqNullSafe(F.col(f"{k}_w"))
+    return own.unionByName(own.select(*keys, "measure").distinct().join(added, same).select(own.columns))
+
+
+def _limits(sketch: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the accepted range of each measure."""
     low, high = F.col("low"), F.col("high")
-    wide = sketch_quartiles(sketch, keys).groupBy(*keys).agg(
-        F.max("total").alias(f"n_{suffix}"),
+    return sketch_quartiles(sketch, keys).groupBy(*keys).agg(
         *(F.max(F.when(F.col("measure") == k, F.struct(
             (low - FENCE * F.greatest(high - low, F.lit(least))).alias("low"),
-            (high + FENCE * F.greatest(high - low, F.lit(least))).alias("high")))).alias(f"{k}_{suffix}")
+            (high + FENCE * F.greatest(high - low, F.lit(least))).alias("high")))).alias(f"{k}_limit")
           for k, least in MEASURES.items()))
-    return wide.select(*(F.col(k).alias(f"{k}_{suffix}") for k in keys),
-                       *(c for c in wide.columns if c not in keys))
 
 
-def judge(measured: DataFrame, column: str, min_group: int = 100) -> DataFrame:
+def judge(measured: DataFrame, column: str, weight: float = 100) -> DataFrame:
     """Add base_failed and kept to the measures in ``column`` of rows with lang and source.
 
-    ``min_group`` is the number of documents from which on a group has its
-    own limits. The measured rows are written once, because the limits must
-    be known before the first document can be judged.
+    ``weight`` is the number of documents that a language counts for in the
+    limits of each of its sources. The measured rows are written once, because
+    the limits must be known before the first document can be judged.
     """
     m = F.col(column)
     measured = stage(measured, "quality")
     failed = (m["n_words"] < MIN_WORDS) | (
         100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-    usable = measured.where(~failed).select(
-        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), column)
-    sketch = stage(quantile_sketch(usable, ["g_lang", "g_source"], _shares(m)), "quality-sketch")
-    own = _limits(sketch, ["g_lang", "g_source"], "own")
-    wider = _limits(sketch, ["g_lang"], "lang")
-    every = _limits(sketch, [], "all")
-    out = (measured
-           .join(own, F.col("lang").eqNullSafe(F.col("g_lang_own"))
-                 & F.col("source").eqNullSafe(F.col("g_source_own")), "left")
-           .join(wider, F.col("lang").eqNullSafe(F.col("g_lang_lang")), "left")
-           .join(F.broadcast(every), F.lit(True), "left"))  # a single row
-
-    def within(k: str, v: Column) -> Column:
-        limit = (F.when(F.col("n_own") >= min_group, F.col(f"{k}_own"))
-                 .when(F.col("n_lang") >= min_group, F.col(f"{k}_lang")).otherwise(F.col(f"{k}_all")))
-        return F.coalesce(v.between(limit["low"], limit["high"]), F.lit(True))
-
+    keys = ["g_lang", "g_source"]
+    usable = measured.where(~failed).select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), column)
+    sketch = stage(quantile_sketch(usable, keys, _shares(m)), "quality-sketch")
+    out = measured.join(_limits(with_wider(sketch, keys, weight), keys), F.col("lang").eqNullSafe(F.col("g_lang"))
+                        & F.col("source").eqNullSafe(F.col("g_source")), "left")
     kept = ~failed
-    for k, v in _shares(m).items():
-        kept = kept & within(k, v)
+    for k, v in _shares(m).items():  # every document that has not failed has a group
+        kept = kept & F.coalesce(v.between(F.col(f"{k}_limit.low"), F.col(f"{k}_limit.high")), F.lit(True))
     return out.select(*(F.col(f"`{c}`") for c in measured.columns if c != column),
                       m.withField("base_failed", failed).withField("kept", kept).alias(column))
 
