@@ -1,11 +1,12 @@
 """Gold press tables: alias mentions, player links, the news table and word counts.
 
 Substring links (an article body containing an alias, a player name
-containing an alias) become an equi-join: an alias is keyed by the first
-characters of its longest word, a text gives the distinct runs of that length
-in its distinct words, and only texts and aliases that share a key are tested
-with ``contains``. The work grows with the text's length, whatever the number
-of aliases; unless there are very many, no text is written or shuffled.
+containing an alias) become an equi-join: an alias is keyed by its beginning,
+and a text gives what stands at each of its places where an alias' first
+characters occur, cut to the lengths of the aliases that begin so. Only equal
+strings meet, so the work grows with the text's length and not with the number
+of aliases, even if many share a word. Unless there are very many, no text is
+written or shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.aggregates import sort_columns
-from pitchlake.functions.text import (
-    WHITESPACE_RUN, fold_case_accents, whole_word_pattern, word_tokens)
+from pitchlake.functions.text import fold_case_accents, whole_word_pattern, word_tokens
 from pitchlake.operators.cleaning import TOPIC_NEWS_SQL
 from pitchlake.operators.sqltext import with_views
 from pitchlake.operators.stats import EVENTS_VIEW, PLAYER_STATS_SQL_BODY
@@ -23,14 +23,17 @@ from pitchlake.session import shared_dir
 
 NEWS_ARTICLE_COLUMNS = ["title", "content", "author", "source", "publish_time"]
 MIN_WORD_LENGTH = 4
-# Characters of an alias that make its key.
+# First characters of an alias by which places in a text are chosen.
 GRAM = 4
+# First characters of an alias that make its key.
+START = 64
 # Bytes of aliases that are sent to every task.
-BROADCAST = 8 << 20
+BROADCAST = 32 << 20
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_distinct(F.split(text, WHITESPACE_RUN))
+def _any_of(chars: list[str]) -> str:
+    """A pattern for one character out of ``chars``; for any character if they are many."""
+    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]" if len(chars) <= 200 else "."
 
 
 def _contains_pairs(hay: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
@@ -38,29 +41,45 @@ def _contains_pairs(hay: DataFrame, text: str, needles: DataFrame, needle: str)
 
     Returns the columns of both sides. Row multiplicity of ``hay`` is kept.
     Needles of up to ``BROADCAST`` bytes go to every task, so each text is
-    tested where it is read. More are joined on their keys first, and only
-    texts with a shared key are looked up again.
+    tested where it is read. With more, only texts that hold a needle's start
+    are looked up again.
     """
-    longest = F.array_max(F.transform(_words(needle), lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))
-    keys = needles.withColumn("_gram", F.substring(longest["w"], 1, GRAM))
-    known = keys.agg(F.collect_set(F.length("_gram")).alias("lengths"),  # 0 to GRAM
-                     F.coalesce(F.sum(F.octet_length(needle) + F.lit(100)), F.lit(0)).alias("bytes")).first()
-    lengths, few = set(known["lengths"]), known["bytes"] <= BROADCAST
-    runs = lambda w, n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(w) - n + 1, F.lit(1))),
-                                    lambda i: F.substring(w, i, n))
-    # A needle of white space alone has the empty key, which every text gets if there is one.
-    grams = F.array_distinct(F.concat(F.array(F.lit("")) if 0 in lengths else F.array().cast("array<string>"), F.flatten(
-        F.transform(_words(text), lambda w: F.concat(*(runs(w, F.lit(n)) for n in sorted(lengths - {0})))))
-        if lengths - {0} else F.array().cast("array<string>")))
+    start = F.left(needle, F.lit(START))
+    keys = needles.withColumns({"_start": start, "_size": F.length(start), "_gram": F.left(needle, F.lit(GRAM))})
+    known = keys.agg(
+        F.collect_set(F.length("_gram")).alias("lengths"), F.max("_size").alias("most"),  # 0 to GRAM
+        *(F.collect_set(F.when(F.col("_size") >= i, F.substring("_gram", i, 1))).alias(f"c{i}") for i in range(1, GRAM + 1)),
+        F.coalesce(F.sum(F.octet_length(needle) + F.lit(100)), F.lit(0)).alias("bytes")).first()
+    lengths, few, most = set(known["lengths"]), known["bytes"] <= BROADCAST, known["most"] or 1
+    # What follows each place of the text where a needle may start, as far as the longest start reaches.
+    first = min(lengths - {0}, default=1)
+    begin = "".join(_any_of(known[f"c{i}"]) for i in range(1, first + 1)) if lengths - {0} else "(?!)"
+    places = F.regexp_extract_all(text, F.lit(f"(?s)(?=({begin}.{{0,{most - first}}}))"), F.lit(1))
+    if 0 in lengths:  # an empty needle is in every text
+        places = F.concat(F.array(F.lit("")), places)
+    grams = F.array_distinct(F.array(*(F.left("_place", F.lit(n)) for n in sorted(lengths - {0}) or [1])))
+    sizes = F.broadcast(keys.groupBy("_gram").agg(F.collect_set("_size").alias("_sizes")))
+
+    def starts(texts: DataFrame) -> DataFrame:
+        """The places with a needle's first characters, cut to the sizes of the needles that have them."""
+        found = texts.withColumn("_place", F.explode(F.array_distinct(places)))
+        found = found.withColumn("_gram", F.explode(grams) if len(lengths - {0}) > 1 else grams[0])
+        return (found.join(sizes, "_gram").withColumn("_size", F.explode("_sizes"))
+                .withColumn("_start", F.left("_place", F.col("_size"))).drop("_gram", "_sizes"))
+
+    keys = keys.drop("_gram")
     if few:
-        pairs = hay.withColumn("_gram", F.explode(grams)).join(F.broadcast(keys), "_gram")
+        pairs = starts(hay).join(F.broadcast(keys), ["_start", "_size"])
     else:
         # Row ids are fixed in a reliable checkpoint before both uses: recomputing
         # a lost shuffle output may reorder rows and so renumber them.
         shared_dir(hay.sparkSession)
         keyed = hay.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-        pairs = keyed.select("_row", F.explode(grams).alias("_gram")).join(keys, "_gram").join(keyed, "_row")
-    return pairs.select(*hay.columns, *needles.columns).filter(F.col(text).contains(F.col(needle)))
+        pairs = (starts(keyed.select("_row", text)).drop(text).join(keys, ["_start", "_size"]).join(keyed, "_row"))
+    # A needle that occurs more than once counts at its first place.
+    at = F.instr(F.col(text), F.col(needle))
+    once = (F.col(needle) == "") | ((at > 0) & (F.substring(F.col(text), at, F.lit(most)) == F.col("_place")))
+    return pairs.filter(once).select(*hay.columns, *needles.columns)
 
 
 def _alias_needles(aliases: DataFrame, fold: bool = False) -> DataFrame:

@@ -176,3 +176,16 @@ def test_gram_join_handles_short_and_empty_needles(spark, monkeypatch, most):
     ndl = spark.createDataFrame([(n,) for n in needles], "n string")
     expected = Counter((t, n) for t in texts for n in needles if t is not None and n in t)
     assert Counter(tuple(r) for r in _contains_pairs(hay, "t", ndl, "n").collect()) == expected
+
+
+def test_needles_with_a_common_word_meet_only_texts_that_hold_them(spark):
+    from pitchlake.operators.press import _contains_pairs
+    from tests.conftest import plan_text
+    # made-up club names that share their longest word, one of them twice in a text
+    needles = [f"sporting {i} fc" for i in range(300)]
+    texts = ["sporting", "at sporting 7 fc, then sporting 7 fc again", "xsporting 12 fcs and sporting 299 fc", "sporting 7 f"]
+    hay = spark.createDataFrame([(t,) for t in texts], "t string")
+    ndl = spark.createDataFrame([(n,) for n in needles], "n string")
+    pairs = _contains_pairs(hay, "t", ndl, "n")
+    assert Counter(tuple(r) for r in pairs.collect()) == Counter((t, n) for t in texts for n in needles if n in t)
+    assert "BroadcastHashJoin [_start" in plan_text(pairs, "simple")  # by whole beginnings, not by a shared word
