@@ -122,6 +122,28 @@ def test_csv_by_header_with_line_breaks(spark):
     assert got["pitchside"]["content"] is None and got["pitchside"]["author"] == "Ana"
 
 
+def test_csv_splits_inside_quoted_values(spark):
+    folder = tempfile.mkdtemp(prefix="pitchlake-csv-")
+    # made-up articles: values with line breaks, quotes and commas, some longer than several splits
+    values = [None, "plain", 'a "quoted", word\n"', "\n\n,\r\n", "x,\n" * 90, '","\n"', "é’\n" * 9]
+    rows = [(f"s{i}", values[i % 7], values[i % 5], values[i % 3], "2023-01-01") for i in range(60)]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    for name, part in (("a", rows[:45]), ("b", rows[45:])):
+        with open(f"{folder}/{name}.csv", "w", newline="") as out:
+            out.write("\n" + ",".join(ARTICLES.names) + "\n" + "".join(",".join(map(quoted, r)) + "\n" for r in part))
+            out.write('loose,5" pipe,a"b,"c" d,\n\n')  # quotes in values that are not quoted as a whole
+    whole = spark.read.schema(ARTICLES).options(header=True, multiLine=True, quote='"', escape='"').csv(folder)
+    for size in (300, 2000, 1 << 20):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = files.read_articles_csv(spark, folder)
+            assert _counter(got) == _counter(whole)
+            assert size > 2000 or got.rdd.getNumPartitions() > 2  # one file is read by several tasks
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert Counter(r for r in map(tuple, whole.collect()) if r[0] != "loose") == Counter(rows)
+
+
 def test_overwrite_replaces_whole_table(spark):
     path = tempfile.mkdtemp(prefix="pitchlake-lake-") + "/news"
     first = spark.range(50).withColumn("x", F.lit("old")).repartition(3)
