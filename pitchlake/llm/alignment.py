@@ -19,6 +19,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +32,8 @@ BLANK = "▁"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that a task remembers (about 250 bytes each) before its memory starts anew.
 REMEMBERED = 400_000
+#: Bytes of rows that a task works on at once; what it makes of them takes many times as much.
+SLICE = 1 << 18
 #: Columns that an alignment adds.
 ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
@@ -58,11 +61,11 @@ class Ragged:
 
     def take(self, rows: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         """The chosen rows' values, joined into one list between each two of ``cuts``."""
-        ends = np.array(self.ends)
+        ends = np.asarray(self.ends)
         starts, sizes = ends[rows], ends[rows + 1] - ends[rows]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(upto[-1]) + np.repeat(starts - upto[:-1], sizes)
-        return pa.ListArray.from_arrays(pa.array(upto[cuts].astype(np.int32)), pa.array(np.array(self.values)[at]))
+        return pa.ListArray.from_arrays(pa.array(upto[cuts].astype(np.int32)), pa.array(np.asarray(self.values)[at]))
 
 
 class Aligner:
@@ -122,7 +125,7 @@ class Aligner:
         sizes = np.array([len(part) for part in parts], np.int64)
         # A text of which either tokenizer changes a byte has no tokens.
         text = np.repeat(np.arange(len(texts)), sizes)
-        lost = np.bincount(text[np.array(self.equal)[rows] == 0], minlength=len(texts)) > 0
+        lost = np.bincount(text[np.asarray(self.equal)[rows] == 0], minlength=len(texts)) > 0
         rows, sizes = rows[~lost[text]], np.where(lost, 0, sizes)
         cuts = np.concatenate([[0], np.cumsum(sizes)])
         return [column.take(rows, cuts) for column in self.rows]
@@ -148,7 +151,7 @@ def _align(first: str, second: str) -> Callable[[Iterable[pa.RecordBatch]], Iter
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
         align = Aligner(first, second)
-        for part in text_slices(batches, 1 << 20):
+        for part in text_slices(batches, SLICE):
             made = align([t or "" for t in part.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, *made], [*part.schema.names, "a_ids", "b_ids", "a_sizes", "b_sizes"])
@@ -211,6 +214,22 @@ def digest_groups(docs: DataFrame, first: str, second: str) -> DataFrame:
         run, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>")
 
 
+def _weigh(shared: Broadcast) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Puts numbers in place of the links in record batches, given all pairs in order, their counts and the best."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, n, best = shared.value
+        for part in text_slices(batches, 4 * SLICE):
+            links, row = _flat(part.column("links"))
+            at = np.searchsorted(pair, links)
+            total = lambda values: pa.array(np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[row]))
+            rest = [part.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")]
+            yield pa.RecordBatch.from_arrays(
+                [*rest[:4], pa.array(np.diff(row).astype(np.int64)), total(best[at]), total(n[at]), rest[4]],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    return run
+
+
 def weigh_links(digested: DataFrame) -> DataFrame:
     """The documents with n_links, n_best and count_sum in place of their links.
 
@@ -228,19 +247,8 @@ def weigh_links(digested: DataFrame) -> DataFrame:
     np.maximum.at(most, second, n)
     shared = digested.sparkSession.sparkContext.broadcast((pair, n, n == most[second]))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, n, best = shared.value
-        for part in batches:
-            links, row = _flat(part.column("links"))
-            at = np.searchsorted(pair, links)
-            total = lambda values: pa.array(np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[row]))
-            rest = [part.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")]
-            yield pa.RecordBatch.from_arrays(
-                [*rest[:4], pa.array(np.diff(row).astype(np.int64)), total(best[at]), total(n[at]), rest[4]],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return digested.mapInArrow(run, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
-                                    "n_best bigint, count_sum bigint, groups_sha256 string")
+    return digested.mapInArrow(_weigh(shared), "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
+                                               "n_best bigint, count_sum bigint, groups_sha256 string")
 
 
 def report(docs: DataFrame, first: str, second: str) -> DataFrame:

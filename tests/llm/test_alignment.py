@@ -5,8 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -102,3 +106,20 @@ def test_aligned_columns(spark, files):
     got = {r.doc_id: r for r in alignment.align_texts(rows, *files).collect()}
     assert got[2].a_ids == got[2].b_sizes == [] and len(got[1].a_sizes) == len(got[1].b_sizes)
     assert (sum(got[1].a_sizes), sum(got[1].b_sizes)) == (len(got[1].a_ids), len(got[1].b_ids))
+
+
+def test_weighing_takes_less_memory_than_its_rows():
+    docs, links = 4000, 1000
+    ends = np.arange(docs + 1, dtype=np.int32) * links
+    count = pa.array(np.full(docs, links))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(docs)), count, count, count, pa.array([""] * docs),
+         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.arange(docs * links) % 7))],
+        ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+    pairs = SimpleNamespace(value=(np.arange(7), np.arange(7) + 1, np.arange(7) == 6))
+    tracemalloc.start()
+    sums = [n for part in alignment._weigh(pairs)([batch]) for n in part.column("count_sum").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sums == (np.arange(docs * links) % 7 + 1).reshape(docs, links).sum(1).tolist()
+    assert peak < batch.nbytes / 2
