@@ -49,12 +49,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], most: int = 2 << 20) -> Itera
             yield batch.slice(start, step)
 
 
-def map_texts(docs: DataFrame, columns: str,
-              start: Callable[[], Callable[[list[str]], tuple[list, ...]]]) -> DataFrame:
+def map_texts(docs: DataFrame, columns: str, start: Callable[[], Callable[..., tuple[list, ...]]],
+              *given: str) -> DataFrame:
     """``docs`` with more ``columns`` (DDL) computed from its texts, in Arrow batches.
 
     ``start`` runs once in each task and returns the function that turns a
-    list of texts (null: empty) into one list per new column.
+    list of texts (null: empty), and one list for each ``given`` column, into
+    one list per new column.
     """
     added = StructType.fromDDL(columns)
     types = to_arrow_schema(added).types
@@ -63,7 +64,7 @@ def map_texts(docs: DataFrame, columns: str,
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for part in text_slices(batches):
-            made = work([t or "" for t in part.column(at).to_pylist()])
+            made = work([t or "" for t in part.column(at).to_pylist()], *(part.column(c).to_pylist() for c in given))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, *(pa.array(v, t) for v, t in zip(made, types, strict=True))], names)
 

@@ -147,43 +147,58 @@ def _union(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str, block_bytes: int = 16 << 20) -> DataFrame:
+def cut_words(text: str, spans: list[list[int]]) -> str:
+    """``text`` without the words of ``spans`` and what stands between them."""
+    data = text.encode()
+    at = [m.span() for m in _WORD.finditer(data.translate(_FOLD))]
+    kept, done = [], 0
+    for start, end in spans:
+        kept.append(data[done:at[start][0]])
+        done = at[end - 1][1]
+    return b"".join([*kept, data[done:]]).decode()
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str, block_bytes: int = 16 << 20,
+               cut: str | None = None) -> DataFrame:
     """``docs`` with a struct ``column``: n_words, spans (word positions, end exclusive) and items (ids).
 
-    ``benchmark`` has item_id and text; an item without id has the id "".
+    ``benchmark`` has item_id and text; an item without id has the id "". If
+    ``cut`` is given, that column has the texts without their leaked spans,
+    null where there are none. The pass that finds the last spans makes it, so
+    that no task needs a second Python process for it.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // block_bytes))
-    parts = []
+    parts: list[str] = []
     for b in range(blocks):
         own = [(r["id"], r["text"]) for r in items.where(
             F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == b).toLocalIterator() if r["text"]]
         held = docs.sparkSession.sparkContext.broadcast(own)
-        part = free_name(docs, f"leaks_{b}")
+        made = [free_name(docs, f"leaks_{b}"), *([cut] if cut and b == blocks - 1 else [])]
 
-        def start(held=held):
+        def start(held=held, cuts=len(made) > 1):
             automaton = ItemAutomaton((i, normal_words(t)) for i, t in held.value)
 
-            def work(texts: list[str]) -> tuple[list]:
+            def work(texts: list[str], earlier: list[dict] | None = None) -> tuple[list, ...]:
                 found = []
-                for text in texts:
+                for i, text in enumerate(texts):
                     words = normal_words(text)
                     spans, ids = automaton.read(words)
+                    if earlier:
+                        spans = _union(spans + earlier[i]["spans"])
+                        ids.update(earlier[i]["items"])
                     found.append({"n_words": len(words), "spans": spans, "items": sorted(ids)})
-                return (found,)
+                if not cuts:
+                    return (found,)
+                return found, [cut_words(t, f["spans"]) if f["spans"] else None for t, f in zip(texts, found, strict=True)]
 
             return work
 
-        docs = map_texts(docs, f"`{part}` struct<n_words:bigint,spans:array<array<int>>,items:array<string>>", start)
-        parts.append(part)
-    if blocks == 1:
-        return docs.withColumnRenamed(parts[0], column)
-    merge = F.udf(_union, "array<array<int>>", useArrow=True)
-    each = lambda k: F.flatten(F.array(*(F.col(p)[k] for p in parts)))
-    return docs.withColumn(column, F.struct(
-        F.col(parts[0])["n_words"].alias("n_words"), merge(each("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(each("items"))).alias("items"))).drop(*parts)
+        kinds = ("struct<n_words:bigint,spans:array<array<int>>,items:array<string>>", "string")
+        docs = map_texts(docs, ", ".join(f"`{c}` {k}" for c, k in zip(made, kinds)), start, *parts).drop(*parts)
+        parts = made[:1]
+    return docs.withColumnRenamed(parts[0], column)
 
 
 def report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -195,19 +210,6 @@ def report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
-def cut_words(text: str | None, spans: list[list[int]]) -> str | None:
-    """``text`` without the words of ``spans`` and what stands between them."""
-    if text is None or not len(spans):
-        return text
-    data = text.encode()
-    at = [m.span() for m in _WORD.finditer(data.translate(_FOLD))]
-    kept, done = [], 0
-    for start, end in spans:
-        kept.append(data[done:at[start][0]])
-        done = at[end - 1][1]
-    return b"".join([*kept, data[done:]]).decode()
-
-
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, most_share: float = 0.8) -> DataFrame:
     """The documents with leaked spans cut out of their texts.
 
@@ -215,9 +217,8 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, most_share: float = 0.8)
     as a whole. Others keep their columns; clean texts stay as they are.
     """
     leaks, new = free_name(docs, "leaks"), free_name(docs, "clean_text")
-    found = find_leaks(docs, benchmark, leaks)
+    found = find_leaks(docs, benchmark, leaks, cut=new)
     hit = F.aggregate(F.col(leaks)["spans"], F.lit(0), lambda n, s: n + s[1] - s[0])
-    cut = F.udf(cut_words, "string", useArrow=True)
     return replace_text(
         found.where(hit <= most_share * F.col(leaks)["n_words"])
-        .withColumn(new, cut("text", F.col(leaks)["spans"])).drop(leaks), new)
+        .withColumn(new, F.coalesce(new, "text")).drop(leaks), new)
